@@ -42,7 +42,16 @@ def event_thresholds_approx(features: DataFrame, accuracy: int = 10_000) -> Data
         *[F.percentile_approx(F.col(col), p, accuracy).cast("double").alias(name) for name, col, p in THRESHOLD_SPECS])
 
 
+LABEL_COLUMNS = ("station_id", "date", "latitude", "longitude", "tmax", "tmin", "prcp",
+                 "is_drought", "is_flood", "is_heatwave", "is_cold_spell", "extreme_event")
+
+
 def label_station_days(features: DataFrame, thresholds: DataFrame, precedence: tuple[int, ...] = (1, 2, 3, 4)) -> DataFrame:
+    """Station-day event flags and label (see :func:`flag_events`), without the other features."""
+    return flag_events(features, thresholds, precedence).select(*LABEL_COLUMNS)
+
+
+def flag_events(features: DataFrame, thresholds: DataFrame, precedence: tuple[int, ...] = (1, 2, 3, 4)) -> DataFrame:
     """Flag each station-day against the thresholds and collapse the flags into ``extreme_event``.
 
     The one-row threshold table enters as a scalar subquery, so it is
@@ -55,7 +64,7 @@ def label_station_days(features: DataFrame, thresholds: DataFrame, precedence: t
     for flag, threshold, col, op, _ in EVENT_RULES:
         cmp = F.col(col) < th.getField(threshold) if op == "<" else F.col(col) > th.getField(threshold)
         flags.append(cmp.cast("int").alias(flag))
-    flagged = features.select("station_id", "date", "latitude", "longitude", "tmax", "tmin", "prcp", *flags)
+    flagged = features.select("*", *flags)
     by_class = {cid: flag for flag, _, _, _, cid in EVENT_RULES}
     label = F.lit(0)
     for cid in reversed(precedence):
