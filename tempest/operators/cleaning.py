@@ -39,22 +39,24 @@ def clean_observations(raw: DataFrame, at: dt.datetime | None = None) -> DataFra
     conversion, and ``quality_passed`` is true for a NULL or empty ``qflag``.
     ``ingestion_timestamp``/``ingestion_date`` hold the run's clock, or ``at``.
     """
-    date = ymd_date("date")
     if at is None:
         ts, day = F.current_timestamp(), F.current_date()
     else:
         ts, day = F.lit(at).cast("timestamp"), F.lit(at).cast("timestamp").cast("date")
-    return raw.select(
+    # Parse the date once; year and month are then read from the validated text.
+    parsed = raw.select("*", ymd_date("date").alias("__date"))
+    valid = F.col("__date").isNotNull()
+    return parsed.select(
         "station_id",
-        date.alias("date"),
+        F.col("__date").alias("date"),
         "element",
         "value",
         "mflag",
         "qflag",
         "sflag",
         "obs_time",
-        F.year(date).alias("year"),
-        F.month(date).alias("month"),
+        F.when(valid, F.substring("date", 1, 4).try_cast("int")).alias("year"),
+        F.when(valid, F.substring("date", 5, 2).try_cast("int")).alias("month"),
         converted_value("element", "value").alias("value_converted"),
         quality_passed("qflag").alias("quality_passed"),
         ts.alias("ingestion_timestamp"),
@@ -86,19 +88,24 @@ def deduplicate_observations(obs: DataFrame) -> DataFrame:
     """One reading per (station_id, date, element), NULLs comparing equal.
 
     The kept row is the smallest by :func:`preference_key`. This is a single
-    ``min`` over a struct, which Spark combines map-side, so a key re-sent
+    ``min`` over a struct, which Spark combines map-side (a sort-based
+    partial aggregate, since the struct holds strings), so a key re-sent
     thousands of times is reduced before the shuffle.
     """
-    payload = ["value_converted", "year", "month"]
-    keys = preference_key()
-    best = F.min(F.struct(*[k.alias(f"k{i}") for i, k in enumerate(keys)],
-                          *[F.col(c) for c in ("value", "mflag", "qflag", "sflag", "obs_time",
-                                                "quality_passed", *payload)]))
-    kept = obs.groupBy(*READING_KEY).agg(best.alias("best"))
+    names = [f"k{i}" for i in range(11)]
+    best = F.min(F.struct(*[k.alias(n) for k, n in zip(preference_key(), names)])).alias("best")
+    kept = obs.groupBy(*READING_KEY).agg(best)
+    # The preference key holds every non-key column (or its NULL test), so the
+    # kept row is rebuilt from it: k0 failed flag, then (null?, value) pairs.
+    value = F.col("best.k2")
     return kept.select(
         "station_id", "date", "element",
-        *[F.col(f"best.{c}").alias(c) for c in ("value", "mflag", "qflag", "sflag", "obs_time")],
-        *[F.col(f"best.{c}").alias(c) for c in ("year", "month", "value_converted", "quality_passed")],
+        value.alias("value"),
+        F.col("best.k4").alias("mflag"), F.col("best.k6").alias("qflag"),
+        F.col("best.k8").alias("sflag"), F.col("best.k10").alias("obs_time"),
+        F.year("date").alias("year"), F.month("date").alias("month"),
+        converted_value("element", value).alias("value_converted"),
+        (~F.col("best.k0")).alias("quality_passed"),
     )
 
 
