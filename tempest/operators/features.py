@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tempest.functions import AFRICA_BOX, BoundingBox, in_box, season_of
+from tempest.functions import AFRICA_BOX, BoundingBox, converted_value, in_box, season_of
 from tempest.operators.joins import bounded_broadcast
 
 # The pivoted measures: output column and the element it comes from.
@@ -44,14 +44,27 @@ def feature_names(sizes: tuple[int, ...] = WINDOW_SIZES, lags: tuple[int, ...] =
 FEATURE_NAMES = tuple(feature_names())
 
 
+def _preference_code(element: str) -> Column:
+    """A long that orders readings of ``element`` by preference and still holds the value.
+
+    Bit 33 is set for failed quality, bit 32 for a NULL value, and the low 32
+    bits carry the value offset by 2^31, so ``min`` of the code picks the
+    passed reading with the lowest value, NULLs last. A fixed-width ``min``
+    keeps the per-day pivot a hash aggregate.
+    """
+    failed = F.when(F.col("quality_passed"), F.lit(0)).otherwise(F.lit(1)).cast("long")
+    missing = F.col("value").isNull().cast("long")
+    offset = F.coalesce(F.col("value").cast("long"), F.lit(0)) + F.lit(2**31)
+    code = failed * F.lit(2**33) + missing * F.lit(2**32) + offset
+    return F.when(F.col("element") == element, code)
+
+
 def _preferred_value(element: str) -> Column:
-    """Converted value of the preferred reading of ``element``: passed quality first, then lowest value, NULLs last."""
-    pick = F.when(
-        F.col("element") == element,
-        F.struct((~F.col("quality_passed")).alias("failed"), F.col("value").isNull().alias("missing"),
-                 F.col("value").alias("value"), F.col("value_converted").alias("converted")),
-    )
-    return F.min(pick).getField("converted")
+    """Converted value of the preferred reading of ``element`` (NULL if none, or if its value is NULL)."""
+    code = F.min(_preference_code(element))
+    value = (F.pmod(code, F.lit(2**32)) - F.lit(2**31)).cast("int")
+    has_value = F.pmod(F.shiftright(code, 32), F.lit(2)) == 0
+    return F.when(has_value, converted_value(F.lit(element), value))
 
 
 def pivot_station_days(obs: DataFrame, stations: DataFrame) -> DataFrame:

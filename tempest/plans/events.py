@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tempest.operators import events, features
 from tempest.plans import inputs
+from tempest.session import materialize
 
 
 def pivot_station_days(spark: SparkSession, root: str) -> DataFrame:
@@ -31,8 +32,17 @@ def event_thresholds_approx(spark: SparkSession, root: str) -> DataFrame:
     return events.event_thresholds_approx(event_features(spark, root))
 
 
+def materialized_features(spark: SparkSession, root: str) -> DataFrame:
+    """Event features written once to the shared checkpoint folder.
+
+    Labels read the features twice (for the thresholds and for the flags);
+    materialising them first runs the pivot and the windows only once.
+    """
+    return materialize(event_features(spark, root))
+
+
 def label_station_days(spark: SparkSession, root: str) -> DataFrame:
-    feats = event_features(spark, root)
+    feats = materialized_features(spark, root)
     return events.label_station_days(feats, events.event_thresholds(feats))
 
 

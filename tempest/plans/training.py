@@ -30,8 +30,8 @@ _FORESTS: dict[tuple[str, str], tuple[str, DataFrame]] = {}
 
 def complete_labelled_days(spark: SparkSession, root: str) -> DataFrame:
     """Labelled station-days with all 34 features, minus rows missing tmax, tmin or prcp."""
-    feats = features.event_features(features.pivot_station_days(
-        inputs.typed_observations(spark, root), inputs.stations(spark, root)))
+    feats = materialize(features.event_features(features.pivot_station_days(
+        inputs.typed_observations(spark, root), inputs.stations(spark, root))))
     labelled = events.flag_events(feats, events.event_thresholds(feats))
     return labelled.filter(F.col("tmax").isNotNull() & F.col("tmin").isNotNull() & F.col("prcp").isNotNull())
 
@@ -40,8 +40,7 @@ def split_days(spark: SparkSession, root: str) -> DataFrame:
     """Complete labelled station-days with ``is_test`` (stratified 80/20, seed 42), materialised once per run."""
     memo = (spark.sparkContext.applicationId, root)
     if memo not in _SPLITS:
-        days = materialize(complete_labelled_days(spark, root))
-        split = sampling.stratified_split(days, KEY, test_share=TEST_SHARE, seed=SEED)
+        split = sampling.stratified_split(complete_labelled_days(spark, root), KEY, test_share=TEST_SHARE, seed=SEED)
         # Spread the rows evenly over every core: model fits run one task per partition.
         _SPLITS[memo] = materialize(split.repartition(spark.sparkContext.defaultParallelism))
     return _SPLITS[memo]
