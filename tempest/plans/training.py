@@ -173,7 +173,7 @@ def smote_oversample(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _unpack(rows: DataFrame) -> DataFrame:
-    return rows.select(*KEY, "extreme_event", "is_synthetic",
+    return rows.select("station_id", "date", "extreme_event", "is_synthetic",
                        *[F.col("features")[i].alias(n) for i, n in enumerate(FEATURE_NAMES)])
 
 
