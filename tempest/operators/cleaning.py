@@ -118,6 +118,13 @@ def duplicate_keys(obs: DataFrame) -> DataFrame:
     )
 
 
+def filter_elements(obs: DataFrame, elements: tuple[str, ...] | str = TEMPERATURE_ELEMENTS) -> DataFrame:
+    """Keep readings of the given element codes (exact, case-sensitive)."""
+    if isinstance(elements, str):
+        elements = (elements,)
+    return obs.filter(F.col("element").isin(*elements))
+
+
 def temperature_outliers(obs: DataFrame, low: float = TEMPERATURE_RANGE[0],
                          high: float = TEMPERATURE_RANGE[1]) -> DataFrame:
     """Temperature readings strictly outside (low, high); NULL values are not outliers."""

@@ -18,7 +18,7 @@ from tempest.operators import evaluation, events, features, models, sampling
 from tempest.operators.features import FEATURE_NAMES
 from tempest.plans import inputs
 from tempest.session import materialize, work_dir
-from tempest.sources import write_json, write_table
+from tempest.sources import write_json, write_table, write_training_sets
 
 KEY = ("station_id", "date", "latitude", "longitude")
 TEST_SHARE = 0.2
@@ -145,8 +145,7 @@ def train_event_classifier(spark: SparkSession, root: str, out: str | None = Non
     """
     out = out or work_dir(spark, "train-event-classifier")
     train, test = _train(spark, root), _test(spark, root)
-    write_table(train, f"{out}/train")
-    write_table(test, f"{out}/test")
+    write_training_sets(train, test, out)
     _, bundle = trained_forest(spark, root)
     models.save_bundle(bundle, f"{out}/model", spark)
     scored = materialize(_scored_rows(bundle, test))

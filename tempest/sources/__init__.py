@@ -2,7 +2,7 @@
 
 from tempest.sources.grid import PRECIP_GRID_SCHEMA, read_precip_grid
 from tempest.sources.observations import OBSERVATION_SCHEMA, read_observations, read_observation_table
-from tempest.sources.sinks import write_json, write_table
+from tempest.sources.sinks import write_json, write_table, write_training_sets
 from tempest.sources.stations import STATION_LAYOUT, parse_station_lines, read_stations
 from tempest.sources.tables import load_table, table_path
 
@@ -19,4 +19,5 @@ __all__ = [
     "table_path",
     "write_json",
     "write_table",
+    "write_training_sets",
 ]

@@ -161,3 +161,21 @@ def test_labels_strict_null_and_precedence(spark):
     assert got[2].is_heatwave is None and got[2].extreme_event == 0
     rev = events.label_station_days(feats, th, precedence=(4, 3, 2, 1)).orderBy("date").collect()
     assert rev[1].extreme_event == 4
+
+
+def test_small_helpers(spark):
+    from tempest.operators import evaluation, sampling
+
+    rows = [("S1", "20230101", "TMAX", 1, None, None, None, None), ("S2", "20230102", "PRCP", 2, None, None, None, None)]
+    obs = cleaning.clean_observations(raw(spark, rows))
+    assert [r.element for r in cleaning.filter_elements(obs, "PRCP").collect()] == ["PRCP"]
+    assert [r.station_id for r in profiling.preview(obs, 1, ["station_id", "element"]).collect()] == ["S1"]
+    stations = spark.createDataFrame([("S1",), ("S9",), ("XX1",)], "station_id string")
+    v = profiling.volume_overview(obs, stations).first()
+    assert (v.total_records, v.station_count, v.country_count, v.span_days) == (2, 3, 3, 1)
+    preds = spark.createDataFrame([(0, 7), (2, 0)], "label int, prediction int")
+    assert [(r.class_id, r.class_name) for r in evaluation.present_classes(preds).collect()] == [
+        (0, "Normal"), (2, "Flood"), (7, "Class_7")]
+    keyed = spark.range(20000).withColumnRenamed("id", "k")
+    share = sampling.random_split(keyed, ["k"], 0.2, 42).filter("is_test").count() / 20000
+    assert abs(share - 0.2) < 0.02
