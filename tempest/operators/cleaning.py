@@ -31,13 +31,14 @@ READING_KEY = ("station_id", "date", "element")
 STATION_COLUMNS = ("latitude", "longitude", "elevation", "state", "name", "gsn_flag", "hcn_flag", "wmo_id")
 
 
-def clean_observations(raw: DataFrame, at: dt.datetime | None = None) -> DataFrame:
+def clean_observations(raw: DataFrame, at: dt.datetime | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
     """Type raw readings, keeping every row.
 
     ``date`` becomes a DATE (NULL unless eight digits forming a real date),
     ``year``/``month`` follow it, ``value_converted`` applies the tenths
     conversion, and ``quality_passed`` is true for a NULL or empty ``qflag``.
     ``ingestion_timestamp``/``ingestion_date`` hold the run's clock, or ``at``.
+    Columns named in ``keep`` are carried through unchanged.
     """
     if at is None:
         ts, day = F.current_timestamp(), F.current_date()
@@ -61,6 +62,7 @@ def clean_observations(raw: DataFrame, at: dt.datetime | None = None) -> DataFra
         quality_passed("qflag").alias("quality_passed"),
         ts.alias("ingestion_timestamp"),
         day.alias("ingestion_date"),
+        *keep,
     )
 
 
@@ -132,9 +134,20 @@ def temperature_outliers(obs: DataFrame, low: float = TEMPERATURE_RANGE[0],
     return typed(obs).filter(F.col("element").isin(*TEMPERATURE_ELEMENTS) & ((v < low) | (v > high)))
 
 
-def sample_observations(obs: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
-    """Seeded Bernoulli sample: each row kept independently with probability ``fraction``."""
-    return typed(obs).sample(withReplacement=False, fraction=fraction, seed=seed)
+def sample_observations(obs: DataFrame, fraction: float = 0.01, seed: int = 42,
+                        row_id: list[str] | None = None) -> DataFrame:
+    """Seeded Bernoulli sample: each row kept independently with probability ``fraction``.
+
+    With ``row_id`` (columns that tell every stored row apart, such as a
+    file path and row index), the draw is a hash of the seed and that id, so
+    the same rows are kept whatever the partitioning or retries. Without it,
+    Spark's per-partition sampler is used.
+    """
+    if not row_id:
+        return typed(obs).sample(withReplacement=False, fraction=fraction, seed=seed)
+    scale = 1 << 40
+    draw = F.pmod(F.xxhash64(F.lit(seed), *[F.col(c) for c in row_id]), F.lit(scale))
+    return obs.filter(draw < F.lit(int(fraction * scale))).select(*TYPED_COLUMNS)
 
 
 def stations_in_box(stations: DataFrame, box: BoundingBox = AFRICA_BOX) -> DataFrame:

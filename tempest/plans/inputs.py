@@ -3,13 +3,19 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tempest.operators.cleaning import clean_observations
 from tempest.sources import load_table, read_observation_table, read_precip_grid, read_stations, table_path
 
 
-def raw_observations(spark: SparkSession, root: str) -> DataFrame:
-    return read_observation_table(spark, table_path(root, "observations"))
+def raw_observations(spark: SparkSession, root: str, with_position: bool = False) -> DataFrame:
+    """Raw observations; ``with_position`` adds ``__file`` and ``__row``, each stored row's file and index."""
+    df = read_observation_table(spark, table_path(root, "observations"))
+    if not with_position:
+        return df
+    return spark.read.parquet(table_path(root, "observations")).select(
+        *df.columns, F.col("_metadata.file_path").alias("__file"), F.col("_metadata.row_index").alias("__row"))
 
 
 def typed_observations(spark: SparkSession, root: str) -> DataFrame:

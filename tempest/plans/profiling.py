@@ -44,7 +44,10 @@ def temperature_outliers(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sample_observations(spark: SparkSession, root: str) -> DataFrame:
-    return cleaning.sample_observations(inputs.typed_observations(spark, root), fraction=0.01, seed=42)
+    """A 1% seeded sample; each stored row is drawn by a hash of its file and row position."""
+    raw = inputs.raw_observations(spark, root, with_position=True)
+    obs = cleaning.clean_observations(raw, keep=("__file", "__row"))
+    return cleaning.sample_observations(obs, fraction=0.01, seed=42, row_id=["__file", "__row"])
 
 
 def box_observations(spark: SparkSession, root: str) -> DataFrame:

@@ -90,3 +90,21 @@ def test_sample_bounds(spark, sf001):
     assert abs(k - 0.01 * n) <= 4 * math.sqrt(n * 0.01 * 0.99)
     assert s.exceptAll(full.drop("ingestion_timestamp", "ingestion_date")).count() == 0
     assert profiling.sample_observations(spark, sf001).exceptAll(s).count() == 0
+
+
+def test_sample_per_element_and_partition_independent(spark, sf001):
+    from tempest.plans import profiling
+
+    full = profiling.clean_observations(spark, sf001).groupBy("element").count().collect()
+    s = profiling.sample_observations(spark, sf001).cache()
+    got = {r.element: r["count"] for r in s.groupBy("element").count().collect()}
+    for r in full:
+        n = r["count"]
+        assert abs(got.get(r.element, 0) - 0.01 * n) <= 4 * math.sqrt(n * 0.01 * 0.99)
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "64k")
+    try:
+        again = profiling.sample_observations(spark, sf001)
+        assert again.exceptAll(s).count() == 0 and s.exceptAll(again).count() == 0
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
