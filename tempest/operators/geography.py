@@ -61,7 +61,7 @@ def regional_temperature(obs: DataFrame, regions: DataFrame) -> DataFrame:
     joined = _readings_by_region(per_station, regions)
     return (
         joined.groupBy("region")
-        .agg((F.sum("value_sum") / F.sum("n_rows") / 10.0).alias("avg_tmax"),
+        .agg((F.sum("value_sum") / (F.sum("n_rows") * 10.0)).alias("avg_tmax"),
              F.min("min_tmax").alias("min_tmax"), F.max("max_tmax").alias("max_tmax"),
              F.sum("n_rows").cast("bigint").alias("reading_count"))
         .orderBy(F.col("reading_count").desc(), F.col("region").asc_nulls_last())
