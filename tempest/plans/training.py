@@ -9,7 +9,7 @@ Each public function takes ``(spark, tables_dir)``.
 from __future__ import annotations
 
 import statistics
-import time
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -106,13 +106,17 @@ def _metrics_of(scored: DataFrame) -> dict:
 def cross_validate(spark: SparkSession, root: str, folds: int = 5) -> DataFrame:
     """Five stratified folds of the training rows: scaling and forest refitted on four, scored on the fifth."""
     train = materialize(sampling.stratified_folds(_train(spark, root), KEY, folds=folds, seed=SEED))
-    scores = []
-    for f in range(1, folds + 1):
+
+    def run_fold(f: int) -> tuple[int, int, float]:
         bundle = models.fit_random_forest(train.filter(F.col("fold") != f))
-        held = train.filter(F.col("fold") == f)
-        scored = _scored_rows(bundle, held)
+        scored = _scored_rows(bundle, train.filter(F.col("fold") == f))
         m = evaluation.classification_metrics(scored).first()
-        scores.append((f, int(m["support"]), float(m["f1"])))
+        return f, int(m["support"]), float(m["f1"])
+
+    # The folds are independent fits; submitting them together lets their
+    # Spark jobs share the cluster instead of waiting on each other's driver work.
+    with ThreadPoolExecutor(max_workers=folds) as pool:
+        scores = sorted(pool.map(run_fold, range(1, folds + 1)))
     mean = statistics.fmean(s for _, _, s in scores)
     std = statistics.pstdev([s for _, _, s in scores])
     return spark.createDataFrame([(f, n, s, mean, std) for f, n, s in scores],
