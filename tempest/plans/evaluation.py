@@ -19,6 +19,11 @@ def _scored(spark: SparkSession, root: str) -> DataFrame:
     return evaluation.labelled(evaluation.unique_predictions(inputs.day_predictions(spark, root)))
 
 
+def present_classes(spark: SparkSession, root: str) -> DataFrame:
+    """Classes that occur as a true label or a prediction, with their names."""
+    return evaluation.present_classes(_scored(spark, root))
+
+
 def confusion_matrix(spark: SparkSession, root: str) -> DataFrame:
     return evaluation.confusion_matrix(_scored(spark, root))
 

@@ -127,6 +127,13 @@ def top_states(spark: SparkSession, root: str) -> DataFrame:
     return profiling.top_states(enriched_counts, k=10)
 
 
+def regional_volume_overview(spark: SparkSession, root: str) -> DataFrame:
+    """Volume of readings from stations inside the African box; stations and countries counted from the station list."""
+    regions = geography.station_regions(inputs.stations(spark, root)).filter(F.col("in_box"))
+    obs = cleaning.restrict_to_stations(inputs.typed_observations(spark, root), regions.select("station_id"))
+    return profiling.volume_overview(obs, regions)
+
+
 def station_regions(spark: SparkSession, root: str) -> DataFrame:
     return geography.station_regions(inputs.stations(spark, root))
 
