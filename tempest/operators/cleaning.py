@@ -11,6 +11,7 @@ from tempest.functions import (
     AFRICA_BOX,
     TEMPERATURE_ELEMENTS,
     TEMPERATURE_RANGE,
+    TENTHS_ELEMENTS,
     BoundingBox,
     converted_value,
     in_box,
@@ -31,14 +32,16 @@ READING_KEY = ("station_id", "date", "element")
 STATION_COLUMNS = ("latitude", "longitude", "elevation", "state", "name", "gsn_flag", "hcn_flag", "wmo_id")
 
 
-def clean_observations(raw: DataFrame, at: dt.datetime | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
+def clean_observations(raw: DataFrame, at: dt.datetime | None = None, keep: tuple[str, ...] = (),
+                       tenths: tuple[str, ...] = TENTHS_ELEMENTS) -> DataFrame:
     """Type raw readings, keeping every row.
 
     ``date`` becomes a DATE (NULL unless eight digits forming a real date),
     ``year``/``month`` follow it, ``value_converted`` applies the tenths
     conversion, and ``quality_passed`` is true for a NULL or empty ``qflag``.
     ``ingestion_timestamp``/``ingestion_date`` hold the run's clock, or ``at``.
-    Columns named in ``keep`` are carried through unchanged.
+    Columns named in ``keep`` are carried through unchanged; ``tenths`` lists
+    the elements whose raw values are tenths of a unit.
     """
     if at is None:
         ts, day = F.current_timestamp(), F.current_date()
@@ -58,7 +61,7 @@ def clean_observations(raw: DataFrame, at: dt.datetime | None = None, keep: tupl
         "obs_time",
         F.when(valid, F.substring("date", 1, 4).try_cast("int")).alias("year"),
         F.when(valid, F.substring("date", 5, 2).try_cast("int")).alias("month"),
-        converted_value("element", "value").alias("value_converted"),
+        converted_value("element", "value", tenths).alias("value_converted"),
         quality_passed("qflag").alias("quality_passed"),
         ts.alias("ingestion_timestamp"),
         day.alias("ingestion_date"),

@@ -25,21 +25,32 @@ EVENT_RULES = (
 )
 
 
-def event_thresholds(features: DataFrame) -> DataFrame:
+def _specs(drought_basis: str):
+    if drought_basis not in ("sum", "daily"):
+        raise ValueError("drought_basis is 'sum' (30-row rain sum) or 'daily' (daily rain)")
+    if drought_basis == "sum":
+        return THRESHOLD_SPECS
+    return (("drought_threshold", "prcp", 0.10),) + THRESHOLD_SPECS[1:]
+
+
+def event_thresholds(features: DataFrame, drought_basis: str = "sum") -> DataFrame:
     """One row of exact continuous percentiles (linear interpolation).
 
+    The drought threshold is the 10th percentile of the 30-row rain sum by
+    default; ``drought_basis='daily'`` takes it from daily rain instead.
+
     Spark's exact ``percentile`` keeps a count per distinct value and merges
     those maps across tasks, so its memory follows the number of distinct
     values -- bounded here by the 0.1 mm / 0.1 deg resolution of the data --
     rather than the number of rows.
     """
-    return features.agg(*[F.percentile(F.col(col), p).alias(name) for name, col, p in THRESHOLD_SPECS])
+    return features.agg(*[F.percentile(F.col(col), p).alias(name) for name, col, p in _specs(drought_basis)])
 
 
-def event_thresholds_approx(features: DataFrame, accuracy: int = 10_000) -> DataFrame:
+def event_thresholds_approx(features: DataFrame, accuracy: int = 10_000, drought_basis: str = "sum") -> DataFrame:
     """The same thresholds from Greenwald-Khanna sketches: rank error at most n / accuracy."""
-    return features.agg(
-        *[F.percentile_approx(F.col(col), p, accuracy).cast("double").alias(name) for name, col, p in THRESHOLD_SPECS])
+    return features.agg(*[F.percentile_approx(F.col(col), p, accuracy).cast("double").alias(name)
+                          for name, col, p in _specs(drought_basis)])
 
 
 LABEL_COLUMNS = ("station_id", "date", "latitude", "longitude", "tmax", "tmin", "prcp",

@@ -179,3 +179,16 @@ def test_small_helpers(spark):
     keyed = spark.range(20000).withColumnRenamed("id", "k")
     share = sampling.random_split(keyed, ["k"], 0.2, 42).filter("is_test").count() / 20000
     assert abs(share - 0.2) < 0.02
+
+
+def test_threshold_basis_and_unit_list(spark):
+    days = _days(spark, [("S1", D(2023, 1, i), 0.0, 0.0, 30.0, 20.0, float(i % 4)) for i in range(1, 40)])
+    feats = features.event_features(days)
+    summed = events.event_thresholds(feats).first().drought_threshold
+    daily = events.event_thresholds(feats, drought_basis="daily").first().drought_threshold
+    assert daily == 0.0 and summed > daily
+    with pytest.raises(ValueError):
+        events.event_thresholds(feats, drought_basis="weekly")
+    rows = [("S1", "20230101", "SNOW", 25, None, None, None, None)]
+    assert cleaning.clean_observations(raw(spark, rows)).first().value_converted == 2.5
+    assert cleaning.clean_observations(raw(spark, rows), tenths=("TMAX",)).first().value_converted == 25.0
