@@ -182,7 +182,7 @@ def test_small_helpers(spark):
 
 
 def test_threshold_basis_and_unit_list(spark):
-    days = _days(spark, [("S1", D(2023, 1, i), 0.0, 0.0, 30.0, 20.0, float(i % 4)) for i in range(1, 40)])
+    days = _days(spark, [("S1", D(2023, 1, 1) + dt.timedelta(days=i), 0.0, 0.0, 30.0, 20.0, float(i % 4)) for i in range(40)])
     feats = features.event_features(days)
     summed = events.event_thresholds(feats).first().drought_threshold
     daily = events.event_thresholds(feats, drought_basis="daily").first().drought_threshold
