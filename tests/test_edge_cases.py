@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from tempest.functions import region_of
 from tempest.operators import cleaning, events, features, geography, profiling
