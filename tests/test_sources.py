@@ -79,3 +79,14 @@ def test_precip_grid_marks_missing(spark, scratch):
     assert len(got) == 3
     assert sorted(got, key=str) == sorted([(dt.date(2023, 1, 1), 5.0), (dt.date(2023, 1, 1), None),
                                            (dt.date(2023, 1, 2), None)], key=str)
+
+
+def test_ingestion_outputs_match_standalone_reports(spark, sf001, scratch):
+    from tempest.plans import inputs, profiling
+
+    out = os.path.join(scratch, "ingest")
+    metrics = run_ingestion(spark, inputs.raw_observations(spark, sf001), inputs.stations(spark, sf001), out)
+    assert metrics == profiling.quality_metrics(spark, sf001).first().asDict()
+    written = spark.read.parquet(os.path.join(out, "monthly_summary"))
+    want = profiling.monthly_summary(spark, sf001)
+    assert written.exceptAll(want).count() == 0 and want.exceptAll(written).count() == 0
