@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tempest.operators import cleaning, geography, profiling
+from tempest.operators.joins import bounded_broadcast
 from tempest.plans import inputs
 
 
@@ -123,7 +124,7 @@ def top_states(spark: SparkSession, root: str) -> DataFrame:
     obs = inputs.typed_observations(spark, root)
     per_station = obs.groupBy("station_id").agg(F.count(F.lit(1)).alias("n_rows"))
     st = inputs.stations(spark, root).select("station_id", "state")
-    enriched_counts = per_station.join(cleaning.bounded_broadcast(st), "station_id", "left")
+    enriched_counts = per_station.join(bounded_broadcast(st), "station_id", "left")
     return profiling.top_states(enriched_counts, k=10)
 
 
