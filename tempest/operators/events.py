@@ -65,15 +65,19 @@ def label_station_days(features: DataFrame, thresholds: DataFrame, precedence: t
 def flag_events(features: DataFrame, thresholds: DataFrame, precedence: tuple[int, ...] = (1, 2, 3, 4)) -> DataFrame:
     """Flag each station-day against the thresholds and collapse the flags into ``extreme_event``.
 
-    The one-row threshold table enters as a scalar subquery, so it is
-    computed once and no join is needed. Comparisons are strict; a NULL
-    input gives a NULL flag, and NULL flags count as unset. ``precedence``
-    orders the class ids when several flags are set (drought first by default).
+    The threshold table has one row of four numbers; it is computed once
+    (a distributed aggregate) and its values enter the flag expressions as
+    literals, so no join is needed and the percentiles are not recomputed
+    per use. Comparisons are strict; a NULL input gives a NULL flag, and
+    NULL flags count as unset. ``precedence`` orders the class ids when
+    several flags are set (drought first by default).
     """
-    th = thresholds.select(F.struct(*[F.col(n) for n, _, _ in THRESHOLD_SPECS]).alias("t")).scalar()
+    row = thresholds.select(*[n for n, _, _ in THRESHOLD_SPECS]).first()
+    values = row.asDict() if row is not None else {n: None for n, _, _ in THRESHOLD_SPECS}
     flags = []
     for flag, threshold, col, op, _ in EVENT_RULES:
-        cmp = F.col(col) < th.getField(threshold) if op == "<" else F.col(col) > th.getField(threshold)
+        limit = F.lit(values[threshold]).cast("double")
+        cmp = F.col(col) < limit if op == "<" else F.col(col) > limit
         flags.append(cmp.cast("int").alias(flag))
     flagged = features.select("*", *flags)
     by_class = {cid: flag for flag, _, _, _, cid in EVENT_RULES}
