@@ -153,9 +153,14 @@ def sample_observations(obs: DataFrame, fraction: float = 0.01, seed: int = 42,
     return obs.filter(draw < F.lit(int(fraction * scale))).select(*TYPED_COLUMNS)
 
 
+def filter_bbox(df: DataFrame, box: BoundingBox = AFRICA_BOX) -> DataFrame:
+    """Rows whose latitude and longitude lie inside the box (inclusive); NULL coordinates drop out."""
+    return df.filter(in_box("latitude", "longitude", box))
+
+
 def stations_in_box(stations: DataFrame, box: BoundingBox = AFRICA_BOX) -> DataFrame:
     """Distinct station ids with at least one station row inside the box."""
-    return stations.filter(in_box("latitude", "longitude", box)).select("station_id").distinct()
+    return filter_bbox(stations, box).select("station_id").distinct()
 
 
 def restrict_to_stations(obs: DataFrame, station_ids: DataFrame) -> DataFrame:

@@ -90,31 +90,57 @@ def _stat(col: str, stat: str, frame: Window) -> Column:
     return fn(c).over(frame)
 
 
-def event_features(days: DataFrame, inclusive: bool = False, box: BoundingBox = AFRICA_BOX,
-                   sizes: tuple[int, ...] = WINDOW_SIZES, lags: tuple[int, ...] = LAGS) -> DataFrame:
-    """The model features per station-day inside the box.
+def series_window() -> Window:
+    """A station-day series ordered by date: one station row's coordinates."""
+    return Window.partitionBy(*SERIES).orderBy("date")
+
 
-    Windows count rows of a series ordered by date, so gaps stretch them. By
-    default each rolling statistic covers the N previous rows (current row
-    excluded, NULL on a series' first row); ``inclusive=True`` covers the N
-    rows ending at the current one. All windows share one partitioning and
-    ordering, so Spark plans a single shuffle and sort for all of them.
+def rolling_features(sizes: tuple[int, ...] = WINDOW_SIZES, inclusive: bool = False) -> list[Column]:
+    """Rolling tmax mean/max, tmin mean/min and prcp sum/mean over N rows of each series.
+
+    By default the frame is the N previous rows, current row excluded (NULL
+    on a series' first row); ``inclusive=True`` takes the N rows ending at
+    the current one. Rows, not days: gaps in a series stretch the window.
     """
-    w = Window.partitionBy(*SERIES).orderBy("date")
-    rows = days.filter(in_box("latitude", "longitude", box))
-    cols: list[Column] = [F.col(c) for c in ("station_id", "date", "latitude", "longitude", "tmax", "tmin", "prcp")]
+    w = series_window()
+    cols = []
     for n in sizes:
         frame = w.rowsBetween(-(n - 1), 0) if inclusive else w.rowsBetween(-n, -1)
         cols += [_stat(c, s, frame).alias(f"{c}_rolling_{n}d_{s}") for c, s in ROLLING_STATS]
+    return cols
+
+
+def lag_features(lags: tuple[int, ...] = LAGS) -> list[Column]:
+    """``tmax_lag_{k}d`` and ``prcp_lag_{k}d``: the value k rows earlier in the series."""
+    w = series_window()
+    cols = []
     for k in lags:
         cols += [F.lag("tmax", k).over(w).alias(f"tmax_lag_{k}d"), F.lag("prcp", k).over(w).alias(f"prcp_lag_{k}d")]
-    windowed = rows.select(*cols)
-    month = F.month("date")
-    return windowed.select(
-        "*",
-        (F.col("tmax") - F.col("tmax_rolling_30d_mean")).alias("tmax_anomaly"),
-        (F.col("tmin") - F.col("tmin_rolling_30d_mean")).alias("tmin_anomaly"),
-        month.alias("month"),
-        F.dayofyear("date").alias("day_of_year"),
-        season_of(month).alias("season"),
-    )
+    return cols
+
+
+def temperature_anomalies() -> list[Column]:
+    """``tmax_anomaly`` and ``tmin_anomaly``: the value minus its 30-row rolling mean."""
+    return [(F.col("tmax") - F.col("tmax_rolling_30d_mean")).alias("tmax_anomaly"),
+            (F.col("tmin") - F.col("tmin_rolling_30d_mean")).alias("tmin_anomaly")]
+
+
+def calendar_features(date: str = "date") -> list[Column]:
+    """``month``, ``day_of_year`` and ``season`` (Dec-Feb 1 ... Sep-Nov 4, whatever the hemisphere)."""
+    month = F.month(date)
+    return [month.alias("month"), F.dayofyear(date).alias("day_of_year"), season_of(month).alias("season")]
+
+
+def event_features(days: DataFrame, inclusive: bool = False, box: BoundingBox = AFRICA_BOX,
+                   sizes: tuple[int, ...] = WINDOW_SIZES, lags: tuple[int, ...] = LAGS) -> DataFrame:
+    """The model features per station-day inside the box, in model order.
+
+    Base values, :func:`rolling_features`, :func:`lag_features`,
+    :func:`temperature_anomalies` and :func:`calendar_features`. All windows
+    share one partitioning and ordering, so Spark plans a single shuffle and
+    sort for all of them.
+    """
+    rows = days.filter(in_box("latitude", "longitude", box))
+    base = [F.col(c) for c in ("station_id", "date", "latitude", "longitude", "tmax", "tmin", "prcp")]
+    windowed = rows.select(*base, *rolling_features(sizes, inclusive), *lag_features(lags))
+    return windowed.select("*", *temperature_anomalies(), *calendar_features())
