@@ -25,26 +25,32 @@ def present_classes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def confusion_matrix(spark: SparkSession, root: str) -> DataFrame:
+    """Counts of every (label, prediction) pair over the classes present."""
     return evaluation.confusion_matrix(_scored(spark, root))
 
 
 def classification_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """Accuracy and support-weighted precision, recall and F1."""
     return evaluation.classification_metrics(_scored(spark, root))
 
 
 def classification_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per-class precision, recall, F1 and support, with macro and weighted averages."""
     return evaluation.classification_report(_scored(spark, root))
 
 
 def roc_curves(spark: SparkSession, root: str) -> DataFrame:
+    """One-vs-rest ROC points per class from the stored probabilities."""
     return evaluation.roc_curves(_scored(spark, root))
 
 
 def roc_auc(spark: SparkSession, root: str) -> DataFrame:
+    """Per-class one-vs-rest AUC and its support-weighted mean."""
     return evaluation.roc_auc(_scored(spark, root))
 
 
 def top_predictions(spark: SparkSession, root: str) -> DataFrame:
+    """The three likeliest classes of each stored prediction."""
     return evaluation.top_predictions(evaluation.unique_predictions(inputs.day_predictions(spark, root)))
 
 

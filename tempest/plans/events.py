@@ -13,22 +13,27 @@ from tempest.session import materialize
 
 
 def pivot_station_days(spark: SparkSession, root: str) -> DataFrame:
+    """One row per station-day with tmax, tmin, prcp and the station's coordinates."""
     return features.pivot_station_days(inputs.typed_observations(spark, root), inputs.stations(spark, root))
 
 
 def event_features(spark: SparkSession, root: str) -> DataFrame:
+    """The 34 model features per station-day in the box, windows over previous rows."""
     return features.event_features(pivot_station_days(spark, root))
 
 
 def event_features_inclusive(spark: SparkSession, root: str) -> DataFrame:
+    """The 34 model features with rolling windows that include the current row."""
     return features.event_features(pivot_station_days(spark, root), inclusive=True)
 
 
 def event_thresholds(spark: SparkSession, root: str) -> DataFrame:
+    """Exact dataset-wide drought, flood, heatwave and cold-spell percentiles."""
     return events.event_thresholds(event_features(spark, root))
 
 
 def event_thresholds_approx(spark: SparkSession, root: str) -> DataFrame:
+    """The same thresholds from quantile sketches."""
     return events.event_thresholds_approx(event_features(spark, root))
 
 
@@ -47,12 +52,15 @@ def label_station_days(spark: SparkSession, root: str) -> DataFrame:
 
 
 def class_distribution(spark: SparkSession, root: str) -> DataFrame:
+    """Station-days per event label, in label order."""
     return events.class_distribution(label_station_days(spark, root))
 
 
 def heat_cold_spells(spark: SparkSession, root: str) -> DataFrame:
+    """Runs of three or more consecutive heatwave or cold-spell days per station series."""
     return events.heat_cold_spells(label_station_days(spark, root))
 
 
 def regional_event_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Event days per sub-region, year, month and label."""
     return events.regional_event_counts(label_station_days(spark, root))

@@ -47,10 +47,12 @@ def split_days(spark: SparkSession, root: str) -> DataFrame:
 
 
 def split_train_test(spark: SparkSession, root: str) -> DataFrame:
+    """Complete labelled station-days with a stratified 80/20 ``is_test`` flag."""
     return split_days(spark, root).select(*KEY, "extreme_event", "is_test")
 
 
 def class_weights(spark: SparkSession, root: str) -> DataFrame:
+    """Balanced class weights N / (K * n_class) of the complete labelled station-days."""
     return sampling.class_weights(split_days(spark, root))
 
 
@@ -172,6 +174,7 @@ def smote_training_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def smote_oversample(spark: SparkSession, root: str) -> DataFrame:
+    """Training rows with minority classes oversampled to the majority size."""
     return smote_training_rows(spark, root)
 
 
