@@ -90,3 +90,12 @@ def test_ingestion_outputs_match_standalone_reports(spark, sf001, scratch):
     written = spark.read.parquet(os.path.join(out, "monthly_summary"))
     want = profiling.monthly_summary(spark, sf001)
     assert written.exceptAll(want).count() == 0 and want.exceptAll(written).count() == 0
+
+
+def test_command_line_runs_a_job(spark, sf0001, scratch):
+    from tempest.__main__ import find_job, main
+
+    assert find_job("monthly_summary").__name__ == "monthly_summary"
+    out = os.path.join(scratch, "cli")
+    main(["element_distribution", sf0001, "--out", out])
+    assert spark.read.parquet(out).count() > 0
