@@ -84,6 +84,24 @@ def pivot_station_days(obs: DataFrame, stations: DataFrame) -> DataFrame:
         "station_id", "date", "latitude", "longitude", *[name for name, _ in MEASURES])
 
 
+def standardize_columns(df: DataFrame, stations: DataFrame | None = None) -> DataFrame:
+    """Bring a station-day input to the ``station_id, date, latitude, longitude, tmax, tmin, prcp`` shape.
+
+    Long typed readings (with ``element`` and ``value_converted``) are
+    pivoted with :func:`pivot_station_days` (coordinates from ``stations``);
+    a wide input has ``TMAX``/``TMIN``/``PRCP`` lower-cased; a ``station``
+    column stands in for a missing ``station_id``.
+    """
+    if "station_id" not in df.columns and "station" in df.columns:
+        df = df.withColumnRenamed("station", "station_id")
+    if {"element", "value_converted"} <= set(df.columns):
+        if stations is None:
+            raise ValueError("long readings need the station table for their coordinates")
+        return pivot_station_days(df, stations)
+    upper = {c: c.lower() for c in df.columns if c in ("TMAX", "TMIN", "PRCP")}
+    return df.withColumnsRenamed(upper) if upper else df
+
+
 def _stat(col: str, stat: str, frame: Window) -> Column:
     c = F.col(col)
     fn = {"mean": F.avg, "max": F.max, "min": F.min, "sum": F.sum}[stat]

@@ -191,3 +191,15 @@ def test_threshold_basis_and_unit_list(spark):
     rows = [("S1", "20230101", "SNOW", 25, None, None, None, None)]
     assert cleaning.clean_observations(raw(spark, rows)).first().value_converted == 2.5
     assert cleaning.clean_observations(raw(spark, rows), tenths=("TMAX",)).first().value_converted == 25.0
+
+
+def test_standardize_columns(spark):
+    wide = spark.createDataFrame([("S1", D(2023, 1, 1), 1.0, 2.0, 30.0, 20.0, 0.5)],
+                                 "station string, date date, latitude double, longitude double, TMAX double, TMIN double, PRCP double")
+    out = features.standardize_columns(wide)
+    assert out.columns == ["station_id", "date", "latitude", "longitude", "tmax", "tmin", "prcp"]
+    obs = cleaning.clean_observations(raw(spark, [("S1", "20230101", "TMAX", 300, None, None, None, None)]))
+    stations = spark.createDataFrame([("S1", 1.0, 2.0)], "station_id string, latitude double, longitude double")
+    assert features.standardize_columns(obs, stations).first().tmax == 30.0
+    with pytest.raises(ValueError):
+        features.standardize_columns(obs)
