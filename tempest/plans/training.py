@@ -203,7 +203,4 @@ def train_and_compare_models(spark: SparkSession, root: str, out: str | None = N
     m = _metrics_of(materialize(_scored_rows(boosted, test)))
     models.save_bundle(boosted, f"{out}/boosted_trees", spark)
     results.append(("boosted_trees", m["accuracy"], m["precision"], m["recall"], m["f1"], m["auc"], boosted.training_seconds))
-    table = spark.createDataFrame(results, "model string, accuracy double, precision double, recall double, "
-                                           "f1 double, auc double, training_seconds double")
-    table.coalesce(1).write.mode("overwrite").option("header", True).csv(f"{out}/comparison")
-    return table
+    return evaluation.compare_models(spark, results, f"{out}/comparison")
