@@ -17,8 +17,8 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
 def build_session(master: str = "local[*]", app_name: str = "tempest",
-                  shuffle_partitions: int = 8, **conf: str) -> SparkSession:
-    """A session with the settings the jobs expect: UTC clock, AQE on, no web UI."""
+                  shuffle_partitions: int = 8, conf: dict[str, str] | None = None) -> SparkSession:
+    """A session with the settings the jobs expect: UTC clock, AQE on, no web UI; ``conf`` adds more."""
     builder = (
         SparkSession.builder.master(master)
         .appName(app_name)
@@ -29,8 +29,8 @@ def build_session(master: str = "local[*]", app_name: str = "tempest",
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
     )
-    for key, value in conf.items():
-        builder = builder.config(key.replace("__", "."), value)
+    for key, value in (conf or {}).items():
+        builder = builder.config(key, value)
     return builder.getOrCreate()
 
 

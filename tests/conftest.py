@@ -17,7 +17,7 @@ from tempest.session import build_session
 def spark():
     ckpt = tempfile.mkdtemp(prefix="tempest-test-ckpt-")
     session = build_session("local[8]", "tempest-tests", shuffle_partitions=8,
-                            spark__checkpoint__dir=ckpt, spark__driver__memory="8g")
+                            conf={"spark.checkpoint.dir": ckpt, "spark.driver.memory": "8g"})
     session.sparkContext.setCheckpointDir(ckpt)
     session.sparkContext.setLogLevel("ERROR")
     yield session
