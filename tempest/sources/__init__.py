@@ -4,7 +4,7 @@ from tempest.sources.grid import PRECIP_GRID_SCHEMA, read_precip_grid
 from tempest.sources.observations import OBSERVATION_SCHEMA, read_observations, read_observation_table
 from tempest.sources.sinks import write_json, write_table, write_training_sets
 from tempest.sources.stations import STATION_LAYOUT, parse_station_lines, read_stations
-from tempest.sources.tables import load_table, table_path
+from tempest.sources.tables import load_table, read_table, table_path
 
 __all__ = [
     "OBSERVATION_SCHEMA",
@@ -16,6 +16,7 @@ __all__ = [
     "read_observations",
     "read_precip_grid",
     "read_stations",
+    "read_table",
     "table_path",
     "write_json",
     "write_table",

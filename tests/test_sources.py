@@ -99,3 +99,17 @@ def test_command_line_runs_a_job(spark, sf0001, scratch):
     out = os.path.join(scratch, "cli")
     main(["element_distribution", sf0001, "--out", out])
     assert spark.read.parquet(out).count() > 0
+
+
+def test_read_table_prunes_partitions(spark, sf0001, scratch, capsys):
+    from tempest.plans import inputs
+    from tempest.sources import read_table
+
+    out = os.path.join(scratch, "ingest")
+    run_ingestion(spark, inputs.raw_observations(spark, sf0001), inputs.stations(spark, sf0001), out)
+    table = os.path.join(out, "observations")
+    one = read_table(spark, table, year=2023, month=[1, 2])
+    assert set((r.year, r.month) for r in one.select("year", "month").distinct().collect()) <= {(2023, 1), (2023, 2)}
+    assert one.count() == read_table(spark, table).filter("year = 2023 AND month IN (1, 2)").count() > 0
+    one.explain()
+    assert "PartitionFilters: [isnotnull(year" in capsys.readouterr().out
