@@ -5,9 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tempest.llm.html_text import extract_text
+from tempest.llm.language import fold, identify_language, learn_profiles
 from tempest.llm.mixing import mix_sources
 from tempest.llm.neardup import near_duplicates
+from tempest.llm.personal_data import KINDS, find_personal_data, span_list
 from tempest.llm.quality import quality_verdicts
+from tempest.llm.toxicity import fit_toxicity, score_toxicity
 from tempest.llm.urls import filter_urls
 from tempest.sources.tables import load_table
 
@@ -29,6 +33,35 @@ def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     return near_duplicates(load_table(spark, tables_dir, "documents"), shingle_words=2)
 
 
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of every document, learned from four fifths of the labelled ones."""
+    documents = load_table(spark, tables_dir, "documents").select("doc_id", "text")
+    labels = load_table(spark, tables_dir, "labels").select("doc_id", "toxic")
+    model = fit_toxicity(documents.join(labels.where(fold(5) != 0), "doc_id"))
+    scores = score_toxicity(documents, model)
+    return scores.select("doc_id", (fold(5) == 0).alias("held_out"), "score", "predicted")
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predicted language of every document, learned from three quarters of them."""
+    documents = load_table(spark, tables_dir, "documents")
+    found = identify_language(documents, learn_profiles(documents.where(fold(4) != 2)))
+    return found.select("doc_id", (fold(4) == 2).alias("held_out"), "lang_pred", "score")
+
+
+def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where personal data stands in every document, with counts by kind."""
+    found = find_personal_data(load_table(spark, tables_dir, "documents"))
+    count = lambda kind: F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select("doc_id", *[count(k) for k in KINDS], F.sha2(span_list(F.col("base")), 256).alias("base_sha256"),
+                        span_list(F.col("spans")).alias("spans"))
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Main text of every page."""
+    return extract_text(load_table(spark, tables_dir, "pages"))
+
+
 def text_quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Text statistics and the keep-or-drop verdict of every document."""
     found = quality_verdicts(load_table(spark, tables_dir, "documents"), load_table(spark, tables_dir, "labels"))
