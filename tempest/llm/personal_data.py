@@ -142,13 +142,13 @@ def find_personal_data(documents: DataFrame) -> DataFrame:
     apart = lambda o: ~F.exists("base", lambda b: (b["span"]["start"] < o["span"]["end"]) & (o["span"]["start"] < b["span"]["end"]))
     found = stored(found.withColumn("others", F.filter("others", apart)), "personal-data")
     known = found.select(F.explode("base").alias("b")).select("b.context", "b.span.value", "b.span.kind")
-    others = found.select("doc_id", "print", F.explode("others").alias("o")).select("doc_id", "print", "o.context", "o.span.*")
+    others = found.select("print", F.explode("others").alias("o")).select("print", "o.context", "o.span.*").distinct()
     learned = learn_contexts(known, others.select("context", "value"))
     rank = reduce(lambda c, k: F.when(F.col("kind") == k, KINDS.index(k)).otherwise(c), KINDS, F.lit(len(KINDS)))
-    more = others.distinct().join(learned, ["context", "value"]).groupBy("doc_id", "print").agg(F.collect_list(
+    more = others.join(learned, ["context", "value"]).groupBy("print").agg(F.collect_list(
         F.struct("start", rank.alias("rank"), "end", "kind", "value")).cast(SPANS).alias("more"))
     base = F.transform("base", lambda b: b["span"])
-    return found.select("doc_id", "print", base.alias("base")).join(more, ["doc_id", "print"], "left").select(
+    return found.select("doc_id", "print", base.alias("base")).join(more, "print", "left").select(
         "doc_id", "print", "base", F.sort_array(F.concat("base", F.coalesce("more", F.array().cast(SPANS)))).alias("spans"))
 
 
@@ -157,7 +157,7 @@ def span_list(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
 
-def redacted(text: Column, spans: Column) -> Column:
+def _redacted(text: Column, spans: Column) -> Column:
     """The text with each span replaced by its kind in brackets; overlapping spans become one."""
     def add(done: Column, s: Column) -> Column:
         new = s["start"] >= done["at"]
@@ -168,3 +168,15 @@ def redacted(text: Column, spans: Column) -> Column:
     start = F.struct(F.lit(0).cast("bigint").alias("at"), F.lit("").alias("text"))
     return F.when(F.size(spans) > 0, F.aggregate(spans, start, add, lambda done: F.concat(
         done["text"], F.substr(text, (done["at"] + 1).cast("int"))))).otherwise(text)
+
+
+def redact_personal_data(documents: DataFrame) -> DataFrame:
+    """The documents, with each piece of personal data replaced by its kind, as in [EMAIL].
+
+    Columns and rows stay as they are, null texts too.
+    """
+    found = find_personal_data(documents).where(F.size("spans") > 0).dropDuplicates(["print"]).select(
+        F.col("print").alias("__print"), F.col("spans").alias("__spans"))
+    joined = documents.join(found, F.xxhash64(F.coalesce("text", F.lit(""))) == F.col("__print"), "left")
+    text = F.when(F.col("__spans").isNotNull(), _redacted(F.col("text"), F.col("__spans"))).otherwise(F.col("text"))
+    return joined.withColumn("text", text).select(documents.columns)

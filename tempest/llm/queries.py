@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tempest.llm.decontamination import find_benchmark_items, question_and_answer
 from tempest.llm.html_text import extract_text
 from tempest.llm.language import fold, identify_language, learn_profiles
 from tempest.llm.mixing import mix_sources
 from tempest.llm.neardup import near_duplicates
 from tempest.llm.personal_data import KINDS, find_personal_data, span_list
 from tempest.llm.quality import quality_verdicts
+from tempest.llm.repeats import remove_repeats
 from tempest.llm.toxicity import fit_toxicity, score_toxicity
 from tempest.llm.urls import filter_urls
 from tempest.sources.tables import load_table
@@ -62,6 +64,17 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return extract_text(load_table(spark, tables_dir, "pages"))
 
 
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What stays of every document once strings of 50 bytes from earlier documents are removed."""
+    return remove_repeats(load_table(spark, tables_dir, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that hold a benchmark item, with the item."""
+    return find_benchmark_items(load_table(spark, tables_dir, "documents"),
+                                question_and_answer(load_table(spark, tables_dir, "benchmark")))
+
+
 def text_quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Text statistics and the keep-or-drop verdict of every document."""
     found = quality_verdicts(load_table(spark, tables_dir, "documents"), load_table(spark, tables_dir, "labels"))

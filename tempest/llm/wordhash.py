@@ -46,15 +46,15 @@ def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _tables[size]
 
 
-def text_batches(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
-    """Whole texts in batches of about BATCH bytes: first row, end row, bytes, offsets in them. Null is empty."""
+def text_batches(column: pa.Array, size: int = BATCH) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+    """Whole texts in batches of about ``size`` bytes: first row, end row, bytes, offsets in them. Null is empty."""
     column = column.cast(pa.large_string()).fill_null("") if len(column) else column
     first = 0
     while first < len(column):
         offsets = np.frombuffer(column.buffers()[1], np.int64)[column.offset:column.offset + len(column) + 1]
         data = column.buffers()[2]
         data = np.frombuffer(data, np.uint8) if data is not None else np.zeros(0, np.uint8)
-        end = max(first + 1, int(np.searchsorted(offsets, offsets[first] + BATCH, "right")) - 1)
+        end = max(first + 1, int(np.searchsorted(offsets, offsets[first] + size, "right")) - 1)
         yield first, end, data[offsets[first]:offsets[end]], offsets[first:end + 1] - offsets[first]
         first = end
 
