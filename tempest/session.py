@@ -7,7 +7,6 @@ only a local session without that setting gets a private folder of its own.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -18,16 +17,13 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 def build_session(master: str = "local[*]", app_name: str = "tempest",
                   shuffle_partitions: int = 8, conf: dict[str, str] | None = None) -> SparkSession:
-    """A session with the settings the jobs expect: UTC clock, AQE on, no web UI; ``conf`` adds more."""
+    """A session with the settings the jobs expect: UTC clock, no web UI; ``conf`` adds more."""
     builder = (
         SparkSession.builder.master(master)
         .appName(app_name)
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
-        .config("spark.sql.adaptive.enabled", "true")
-        .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
-        .config("spark.sql.adaptive.skewJoin.enabled", "true")
     )
     for key, value in (conf or {}).items():
         builder = builder.config(key, value)
@@ -37,9 +33,9 @@ def build_session(master: str = "local[*]", app_name: str = "tempest",
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder from ``spark.checkpoint.dir``.
 
-    A local session without the setting gets a fresh private folder, which is
-    then recorded in the session so later calls and ``DataFrame.checkpoint``
-    use it too. A cluster session must name the folder itself.
+    A local session without the setting gets a fresh private folder, which the
+    Spark context then remembers for later calls and ``DataFrame.checkpoint``.
+    A cluster session must name the folder itself.
     """
     root = spark.conf.get(CHECKPOINT_CONF, None)
     if not root:
@@ -52,18 +48,13 @@ def checkpoint_root(spark: SparkSession) -> str:
             f"set {CHECKPOINT_CONF} to a folder shared by all executors before running this job"
         )
     root = tempfile.mkdtemp(prefix="tempest-checkpoints-")
-    spark.conf.set(CHECKPOINT_CONF, root)
     spark.sparkContext.setCheckpointDir(root)
-    return root
+    return spark.sparkContext.getCheckpointDir()
 
 
 def work_dir(spark: SparkSession, name: str) -> str:
-    """A new, unique folder under the checkpoint root for one run of a job."""
-    root = checkpoint_root(spark)
-    path = f"{root}/{name}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
-    return path
+    """The path of a new folder under the checkpoint root for one run of a job; Spark's writers create it."""
+    return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
 def materialize(df: DataFrame) -> DataFrame:
