@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -14,40 +15,38 @@ from tempest.llm.wordhash import distinct, shingle_hashes, text_batches, word_ha
 
 UNIT = 32  # words of an item that are indexed together
 PASSAGE = 2 * UNIT  # words of a query; passages start every UNIT words, so one holds any whole unit
-BLOCK = 16  # units whose largest weights are kept together
-RETRIEVE = 0.5  # share of a unit's own score that a passage must reach
+RETRIEVE = 0.7  # share of a unit's own score that a passage must reach
+REST = 0.45  # most that a unit's words may weigh that aren't essential
 SHINGLE = 5
 QUESTION, ANSWER = 0.6, 0.5  # shares of their shingles that a document must hold
 SHARD_CHARS = 32_000_000  # text of the items indexed at a time: bounds what each task receives
 K1, B = 1.2, 0.75
+WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
 
 @dataclass
 class Index:
-    """BM25 weights of units, divided by each unit's own score, so that one threshold fits all."""
-
-    words: np.ndarray  # sorted word hashes
-    most: np.ndarray  # each word's largest weight
-    block_at: np.ndarray  # where each word's blocks begin
-    blocks: np.ndarray
-    block_most: np.ndarray
-    unit_at: np.ndarray  # where each word's units begin
+    """BM25 weights of units, divided by each unit's own score, so that one threshold fits all.
+
+    Each unit's rarest words are essential: the others together weigh ``rest``,
+    less than RETRIEVE. So only passages with enough essential words are scored.
+    """
+
+    words: np.ndarray  # sorted hashes of essential words
+    at: np.ndarray  # where each one's units begin
     units: np.ndarray
     weights: np.ndarray
+    rest: np.ndarray  # by unit
+    unit_at: np.ndarray  # where each unit's words begin
+    unit_words: np.ndarray
+    unit_weights: np.ndarray
     items: np.ndarray  # the item of each unit
     item_ids: list
     parts: list  # question and answer shingles of each item
 
-    def retrieve(self, words: np.ndarray) -> np.ndarray:
-        """Items of the units that a passage, given as distinct word numbers, reaches RETRIEVE of."""
-        slices = lambda at: np.concatenate([np.arange(at[w], at[w + 1]) for w in words])
-        own = slices(self.block_at)
-        open_blocks = np.bincount(self.blocks[own], self.block_most[own], self.blocks.max() + 1) >= RETRIEVE
-        if not open_blocks.any():
-            return np.zeros(0, np.int64)
-        own = slices(self.unit_at)
-        own = own[open_blocks[self.units[own] // BLOCK]]
-        return np.unique(self.items[np.bincount(self.units[own], self.weights[own], len(self.items)) >= RETRIEVE])
+    def score(self, unit: int, passage: np.ndarray) -> float:
+        own = slice(self.unit_at[unit], self.unit_at[unit + 1])
+        return self.unit_weights[own][np.isin(self.unit_words[own], passage)].sum()
 
 
 def _hashes(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -62,52 +61,73 @@ def build_index(items: list[tuple[int, str, str]]) -> Index | None:
     words, owner = _hashes([f"{q or ''} {a or ''}" for _, q, a in items])
     if not len(words):
         return None
-    place = np.arange(len(words)) - np.searchsorted(owner, owner)
-    _, unit = np.unique(owner * (place.max() // UNIT + 1) + place // UNIT, return_inverse=True)
+    place, size = np.arange(len(words)) - np.searchsorted(owner, owner), np.bincount(owner)[owner]
+    part = place * -(-size // UNIT) // size  # equal parts of UNIT words at most
+    _, unit = np.unique(owner * (part.max() + 1) + part, return_inverse=True)
     unit_items = np.zeros(unit.max() + 1, np.int64)
     unit_items[unit] = owner
-    vocabulary, word = np.unique(words, return_inverse=True)
-    pairs, counts = np.unique(word * len(unit_items) + unit, return_counts=True)
+    vocabulary, in_text = np.unique(words, return_inverse=True)
+    pairs, counts = np.unique(in_text * len(unit_items) + unit, return_counts=True)
     word, unit_of = pairs // len(unit_items), pairs % len(unit_items)
     lengths = np.bincount(unit)
     df = np.bincount(word)
     idf = np.log(1 + (len(lengths) - df + 0.5) / (df + 0.5))
     weights = idf[word] * counts * (K1 + 1) / (counts + K1 * (1 - B + B * lengths[unit_of] / lengths.mean()))
     weights /= np.bincount(unit_of, weights)[unit_of]
-    most = np.zeros(len(vocabulary))
-    np.maximum.at(most, word, weights)
-    n_blocks = len(lengths) // BLOCK + 1
-    keys, at = np.unique(word * n_blocks + unit_of // BLOCK, return_inverse=True)
-    block_most = np.zeros(len(keys))
-    np.maximum.at(block_most, at, weights)
-    begins = lambda owners: np.searchsorted(owners, np.arange(len(vocabulary) + 1))
+    # Words in few units come first, long ones before short ones: those are rare in other texts too.
+    letters = np.zeros(len(vocabulary), np.int64)
+    letters[in_text] = [len(w) for q, a in ((q or "", a or "") for _, q, a in items) for w in WORD.findall(f"{q} {a}")]
+    order = np.lexsort((-letters[word], df[word], unit_of))
+    word, unit_of, weights = word[order], unit_of[order], weights[order]
+    unit_at = np.searchsorted(unit_of, np.arange(len(lengths) + 1))
+    reached = np.cumsum(weights)
+    essential = reached - weights - np.append(0, reached)[unit_at[unit_of]] < 1 - REST
+    rest = 1 - np.bincount(unit_of[essential], weights[essential])
+    own = np.flatnonzero(essential)
+    own = own[np.argsort(word[own], kind="stable")]
+    used, first = np.unique(word[own], return_index=True)
     shingles = [[np.zeros(0, np.uint64)] * 2 for _ in items]
     for k, texts in enumerate(([q or "" for _, q, _ in items], [a or "" for _, _, a in items])):
         found, text = distinct(*shingle_hashes(*_hashes(texts), SHINGLE))
         for i in range(len(items)):
             shingles[i][k] = found[slice(*np.searchsorted(text, [i, i + 1]))]
-    return Index(vocabulary, most, begins(keys // n_blocks), keys % n_blocks, block_most, begins(word), unit_of, weights,
-                 unit_items, [i for i, _, _ in items], shingles)
+    return Index(vocabulary[used], np.append(first, len(own)), unit_of[own], weights[own], rest, unit_at,
+                 vocabulary[word], weights, unit_items, [i for i, _, _ in items], shingles)
 
 
 def _search(index: Index) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    common = np.zeros(1 << 16, bool)  # quickly rules out most words
+    common[index.words >> np.uint64(48)] = True
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, _, data, offsets in text_batches(batch.column("text")):
+            for first, end, data, offsets in text_batches(batch.column("text")):
                 words, texts = word_hashes(data, offsets)
                 if not len(words):
                     continue
-                number = np.minimum(np.searchsorted(index.words, words), len(index.words) - 1)
-                known = index.words[number] == words
-                # No passage can score more than the sum of its words' largest weights.
-                bound = np.concatenate([[0.0], np.cumsum(np.where(known, index.most[number], 0.0))])
-                place = np.arange(len(words)) - np.searchsorted(texts, texts)
-                begins = np.flatnonzero(place % UNIT == 0)
-                ends = np.minimum(begins + PASSAGE, np.searchsorted(texts, texts[begins], "right"))
+                at = np.flatnonzero(common[words >> np.uint64(48)])
+                number = np.minimum(np.searchsorted(index.words, words[at]), len(index.words) - 1)
+                known = index.words[number] == words[at]
+                at, number = at[known], number[known]
+                # What essential words add to each unit in each passage.
+                counts = index.at[number + 1] - index.at[number]
+                posting = np.repeat(index.at[number] - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+                begin = np.searchsorted(texts, np.arange(end - first))
+                at = np.repeat(at, counts)
+                stride = (at - begin[texts[at]]) // UNIT
+                keys = (texts[at] * (len(words) // UNIT + 2) + stride) * len(index.rest) + index.units[posting]
+                keys = np.concatenate([keys, keys[stride > 0] - len(index.rest)])  # passages overlap by half
+                weights = np.concatenate([index.weights[posting], index.weights[posting][stride > 0]])
+                keys, inverse = np.unique(keys, return_inverse=True)
+                unit = keys % len(index.rest)
+                likely = np.bincount(inverse, weights, len(keys)) >= RETRIEVE - index.rest[unit] - 1e-9
                 found = set()
-                for at in np.flatnonzero(bound[ends] - bound[begins] >= RETRIEVE):
-                    own = slice(begins[at], ends[at])
-                    found.update((texts[begins[at]], item) for item in index.retrieve(np.unique(number[own][known[own]])))
+                for key, own in zip(keys[likely] // len(index.rest), unit[likely]):
+                    text, place = divmod(int(key), len(words) // UNIT + 2)
+                    low = begin[text] + place * UNIT
+                    passage = words[low:min(low + PASSAGE, np.searchsorted(texts, text, "right"))]
+                    if (text, index.items[own]) not in found and index.score(own, passage) >= RETRIEVE:
+                        found.add((text, index.items[own]))
                 rows = []
                 for text in sorted({text for text, _ in found}):
                     own = slice(*np.searchsorted(texts, [text, text + 1]))
@@ -127,9 +147,9 @@ def find_benchmark_items(documents: DataFrame, items: DataFrame) -> DataFrame:
     """Documents that hold a benchmark item: (doc_id, item_id, question_overlap, answer_overlap).
 
     ``items`` has item_id, question and answer. Every passage of every text
-    queries a BM25 index of the items. Words' largest weights, first over all
-    items, then over blocks of them, rule out nearly every passage; the rest is
-    scored in full. A retrieved item counts if the document holds at least
+    queries a BM25 index of the items. As in WAND, upper bounds rule out nearly
+    every passage: one that lacks a unit's rarest words can't reach RETRIEVE. The
+    rest is scored in full. A retrieved item counts if the document holds at least
     QUESTION of the question's SHINGLE-word shingles and ANSWER of the answer's.
     An overlap is null where the item lacks that part. Items are indexed in shards
     of bounded text, with one pass over the documents for each. Null and empty

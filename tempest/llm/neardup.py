@@ -13,10 +13,14 @@ from tempest.llm.wordhash import distinct, mix, shingle_hashes, text_batches, wo
 from tempest.llm.components import connected_components
 from tempest.llm.storage import stored
 
-COORDINATES = 24  # MinHash values of a text
-# Texts that share 80 % of their shingles agree in fewer coordinates than this
+POSTED = 24  # MinHash coordinates of a text that are posted
+# Texts that share 80 % of their shingles agree in fewer of these than MATCHES
 # about once in a million pairs.
 MATCHES = 9
+COUNTED = 128  # coordinates in which candidates are compared; a byte of each is kept
+# Such texts agree in 102 of them on average, and in fewer than this even more rarely.
+AGREE = 76
+_FACTORS = np.random.default_rng(5).integers(1, 2**32, POSTED + COUNTED, dtype=np.uint32) | np.uint32(1)
 SHORT_LIST = 8  # posting lists up to this length are compared all at once
 BLOCK = 64  # texts compared at a time, at least
 BLOCK_LIMIT = 4096  # and at most, whatever a group's size
@@ -32,17 +36,23 @@ def _sketches(shingle_words: int) -> Callable[[Iterator[pa.RecordBatch]], Iterat
                 filled = np.flatnonzero(sizes)
                 starts = (np.cumsum(sizes) - sizes)[filled]
                 print_a, print_b = np.zeros((2, end - first), np.int64)
-                values = np.zeros((end - first, COORDINATES), np.int32)
+                posted = np.zeros((end - first, POSTED), np.int32)
+                counted = np.zeros((end - first, COUNTED), np.uint8)
                 if len(filled):
                     print_a[filled] = np.add.reduceat(mix(hashes, 101), starts).view(np.int64)
                     print_b[filled] = np.add.reduceat(mix(hashes, 102), starts).view(np.int64)
-                    for k in range(COORDINATES):
-                        least = np.minimum.reduceat(mix(hashes, k + 1), starts)
-                        values[filled, k] = (least >> np.uint64(32)).astype(np.uint32).view(np.int32)
+                    short = (mix(hashes, 103) >> np.uint64(32)).astype(np.uint32)
+                    for k, factor in enumerate(_FACTORS):
+                        least = np.minimum.reduceat(short * factor, starts)
+                        if k < POSTED:
+                            posted[filled, k] = least.view(np.int32)
+                        else:
+                            counted[filled, k - POSTED] = mix(least.astype(np.uint64)) >> np.uint64(56)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id")[first:end], pa.array(sizes), pa.array(print_a), pa.array(print_b),
-                     pa.ListArray.from_arrays(np.arange(0, values.size + 1, COORDINATES, dtype=np.int32), values.ravel())],
-                    ["doc_id", "n_shingles", "print_a", "print_b", "signature"])
+                     pa.ListArray.from_arrays(np.arange(0, posted.size + 1, POSTED, dtype=np.int32), posted.ravel()),
+                     pa.array([row.tobytes() for row in counted], pa.binary())],
+                    ["doc_id", "n_shingles", "print_a", "print_b", "posted", "counted"])
     return run
 
 
@@ -103,22 +113,23 @@ def _links(ids: np.ndarray, a: np.ndarray, b: np.ndarray) -> pa.RecordBatch:
 
 
 def _match_signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Links between the texts of a posting list that agree in MATCHES coordinates."""
+    """Links between the texts of a posting list that agree in AGREE coordinates."""
     for table in _groups(batches, "part"):
         starts = _group_starts(table, "part")
         ids = table.column("doc_id").to_numpy()
-        signatures = _values(table, "signature")[0].reshape(-1, COORDINATES)
+        values = np.frombuffer(b"".join(table.column("counted").to_pylist()), np.uint8).reshape(-1, COUNTED)
         sizes = np.diff(starts)
         ends = np.repeat(starts[1:], sizes)
         short = np.repeat(sizes <= SHORT_LIST, sizes)
         for step in range(1, SHORT_LIST):
-            rows = np.flatnonzero(short[:len(ids) - step] & (np.arange(len(ids) - step) + step < ends[:len(ids) - step]))
-            agree = (signatures[rows] == signatures[rows + step]).sum(1) >= MATCHES
+            rows = np.arange(max(0, len(ids) - step))
+            rows = rows[short[rows] & (rows + step < ends[rows])]
+            agree = (values[rows] == values[rows + step]).sum(1) >= AGREE
             if agree.any():
                 yield _links(ids, rows[agree], rows[agree] + step)
         for k in np.flatnonzero(sizes > SHORT_LIST):
-            own = signatures[starts[k]:starts[k + 1]]
-            found = _forest(sizes[k], lambda i: (own == own[i]).sum(1) >= MATCHES)
+            own = values[starts[k]:starts[k + 1]]
+            found = _forest(sizes[k], lambda i: (own == own[i]).sum(1) >= AGREE)
             if found:
                 yield _links(ids, *(np.array(found).T + starts[k]))
 
@@ -186,28 +197,28 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
     rows that repeat one share its component. An empty table gives no rows.
 
     Texts with equal sets are one candidate. Each posts its MinHash coordinates;
-    a pair with MATCHES common coordinates must share one of the rarest
-    COORDINATES - MATCHES + 1, so the longest posting lists are skipped. Within a
-    list, pairs that agree in MATCHES coordinates form loose groups, and full sets
+    a pair with MATCHES common ones must share one of the rarest
+    POSTED - MATCHES + 1, so the longest posting lists are skipped. Within a
+    list, pairs that agree in AGREE further coordinates form loose groups, and full sets
     are then compared inside those groups.
     """
     documents = documents.select(F.col("doc_id").cast("long"), "text")
-    sketches = stored(documents.mapInArrow(_sketches(shingle_words), "doc_id long, n_shingles long, print_a long, print_b long, signature array<int>"), "sketches")
+    sketches = stored(documents.mapInArrow(_sketches(shingle_words), "doc_id long, n_shingles long, print_a long, print_b long, posted array<int>, counted binary"), "sketches")
     same_set = ["n_shingles", "print_a", "print_b"]
     sets = stored(sketches.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy(*same_set).agg(
-        F.min("doc_id").alias("doc_id"), F.first("signature").alias("signature")), "shingle-sets")
+        F.min("doc_id").alias("doc_id"), F.first("posted").alias("posted"), F.first("counted").alias("counted")), "shingle-sets")
 
-    postings = sets.select("doc_id", F.posexplode("signature").alias("coordinate", "value")).select(
+    postings = sets.select("doc_id", F.posexplode("posted").alias("coordinate", "value")).select(
         "doc_id", F.xxhash64("coordinate", "value").alias("posting"))
     lists = postings.groupBy("posting").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
     shared = postings.join(lists, "posting").groupBy("doc_id").agg(
-        F.sort_array(F.collect_list(F.struct("members", "posting"))).alias("shared"))  # COORDINATES at most
+        F.sort_array(F.collect_list(F.struct("members", "posting"))).alias("shared"))  # POSTED at most
     # Postings of one text only come first in the order; they take places but need no join.
     places = F.greatest(F.lit(0), F.size("shared") - (MATCHES - 1))
     rarest = shared.select("doc_id", F.explode(F.slice("shared", F.lit(1), places)).alias("p")).select("doc_id", "p.*")
     block = F.least(F.lit(BLOCK_LIMIT), F.greatest(F.lit(1024), F.col("members") / 16))
-    candidates = _in_blocks(rarest.join(sets.select("doc_id", "signature"), "doc_id"), "posting", block,
-                            "doc_id", "signature").mapInArrow(_match_signatures, "a long, b long")
+    candidates = _in_blocks(rarest.join(sets.select("doc_id", "counted"), "doc_id"), "posting", block,
+                            "doc_id", "counted").mapInArrow(_match_signatures, "a long, b long")
     groups = connected_components(candidates)
 
     sizes = groups.groupBy("component").agg(F.count(F.lit(1)).alias("members"))

@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 from tempest.llm.wordhash import mix, text_batches
 
 GRAM = 12  # bytes at which suffixes are chosen and compared first
-RUN = 1 << 22  # bytes of text whose suffixes are sorted together
+RUN = 1 << 21  # bytes of text whose suffixes are sorted together
+SLICE = 50_000  # suffixes compared at a time
 _U = np.uint64
 _BASE = 0x9E3779B97F4A7C15
 _BYTES = np.random.default_rng(11).integers(1, 2**63, 256, dtype=_U)
-_CODEC = "zstd"
+LEVEL = 6  # of zstd
 
 
 class _Windows:
@@ -92,12 +93,12 @@ def _encode(data: np.ndarray, first: np.ndarray, last: np.ndarray, anchor: np.nd
     heads = data[_ragged(first, left)]
     body = np.concatenate([shared.astype(np.uint8), right.astype(np.uint8), left.astype(np.uint8),
                            _planes(docs[order]), _planes(starts[order].astype(np.int64)), tails, heads])
-    return pa.compress(body, codec=_CODEC, asbytes=True), len(body)
+    return pa.Codec("zstd", LEVEL).compress(body, asbytes=True), len(body)
 
 
 def _decode(blob: bytes, size: int, n: int, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Contexts of a run: bytes before and from each anchor on, their lengths, and the documents and starts."""
-    body = np.frombuffer(pa.decompress(blob, size, codec=_CODEC, asbytes=True), np.uint8)
+    body = np.frombuffer(pa.Codec("zstd").decompress(blob, size, asbytes=True), np.uint8)
     shared, right, left = (body[k * n:(k + 1) * n].astype(np.int64) for k in range(3))
     docs, starts = _from_planes(body[3 * n:11 * n], np.int64), _from_planes(body[11 * n:19 * n], np.int64)
     own = right - shared
@@ -164,39 +165,54 @@ def _sorted_runs(length: int, parts: int) -> Callable[[Iterator[pa.RecordBatch]]
     return run
 
 
-def _repeats(runs: list[tuple], length: int) -> list[pa.Array] | None:
+def _repeats(runs: list[tuple], length: int) -> Iterator[list[pa.Array]]:
     """Spans of the strings in sorted runs that start in an earlier document too."""
     decoded = [_decode(*run, length) for run in runs]
     text = np.concatenate([d[0] for d in decoded])
     left, right, docs, starts = (np.concatenate([d[k] for d in decoded]) for k in range(1, 5))
     del decoded
-    begins = np.cumsum(left + right) - left - right
+    sizes = left + right
+    begins = np.cumsum(sizes) - sizes
     # Merge by the first GRAM bytes from the anchor: eight, then among equal ones the rest.
-    heads = text[(begins + left)[:, None] + np.arange(GRAM)]
+    heads = np.empty((len(docs), GRAM), np.uint8)
+    for column in range(GRAM):
+        heads[:, column] = text[begins + left + column]
     eight, rest = (np.ascontiguousarray(heads[:, a:b]).view(t).ravel() for a, b, t in ((0, 8, _U), (8, 12, np.uint32)))
     order = np.lexsort((rest, eight))
     same = np.append(False, (eight[order][1:] == eight[order][:-1]) & (rest[order][1:] == rest[order][:-1]))
-    repeated = np.zeros(len(docs), bool)
-    repeated[order] = same | np.append(same[1:], False)
-    own = np.flatnonzero(repeated)
-    if not len(own):
-        return None
-    counts = (left + right)[own] - length + 1
-    at = _ragged(begins[own], counts)
+    shared = same | np.append(same[1:], False)
+    order, groups = order[shared], np.flatnonzero(~same[shared])
+    del heads, eight, rest
+    low = 0
+    while low < len(order):  # whole groups, about SLICE suffixes of them
+        at = np.searchsorted(groups, low + SLICE)
+        high = groups[at] if at < len(groups) else len(order)
+        own = order[low:high]
+        found = _repeats_of(text[_ragged(begins[own], sizes[own])], sizes[own], docs[own], starts[own], length)
+        if found is not None:
+            yield found
+        low = high
+
+
+def _repeats_of(text: np.ndarray, sizes: np.ndarray, docs: np.ndarray, starts: np.ndarray, length: int) -> list[pa.Array] | None:
+    counts = sizes - length + 1
+    begins = np.cumsum(sizes) - sizes
+    at = _ragged(begins, counts)
     hashes = _Windows(text)(at, at + length)
-    record = np.repeat(np.arange(len(own)), counts)
-    doc = docs[own][record]
+    record = np.repeat(np.arange(len(docs)), counts)
+    doc = docs[record]
     order = np.argsort(hashes, kind="stable")
-    new = np.append(True, hashes[order][1:] != hashes[order][:-1])
+    hashes = hashes[order]
+    new = np.append(True, hashes[1:] != hashes[:-1])
     least = np.empty(len(doc), np.int64)
     least[order] = np.minimum.reduceat(doc[order], np.flatnonzero(new))[np.cumsum(new) - 1]
     hit = np.flatnonzero(doc > least)
     if not len(hit):
         return None
-    place = (starts[own][record] + at - begins[own][record])[hit]
-    first = np.append(True, (np.diff(hit) != 1) | (np.diff(record[hit]) != 0))
-    last = np.append(first[1:], True)
-    return _span_rows(doc[hit][first], place[first], place[last] + length)
+    record = record[hit]
+    place = starts[record] + at[hit] - begins[record]
+    first = np.append(True, (np.diff(hit) != 1) | (np.diff(record) != 0))
+    return _span_rows(docs[record[first]], place[first], place[np.append(first[1:], True)] + length)
 
 
 def _merge_runs(length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -210,13 +226,12 @@ def _merge_runs(length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa
                 if blob is None:
                     continue
                 if own != part and runs:
-                    if (found := _repeats(runs, length)) is not None:
-                        yield pa.RecordBatch.from_arrays(found, SPANS)
+                    yield from (pa.RecordBatch.from_arrays(found, SPANS) for found in _repeats(runs, length))
                     runs = []
                 part = own
                 runs.append((blob, size, n))
-        if runs and (found := _repeats(runs, length)) is not None:
-            yield pa.RecordBatch.from_arrays(found, SPANS)
+        if runs:
+            yield from (pa.RecordBatch.from_arrays(found, SPANS) for found in _repeats(runs, length))
     return run
 
 
