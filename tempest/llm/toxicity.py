@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect
 from collections import Counter
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
@@ -19,6 +20,7 @@ from tempest.llm.sampling import bounded_sample
 from tempest.llm.storage import stored
 
 WORD = re.compile(r"[^\W_]+(?:[@$!*0-9'.-]+[^\W_]+)*")
+CAPITAL = re.compile(r"[A-Z\u00C0-\u00D6\u00D8-\u00DE]")
 #: Word beginnings of these lengths count as terms too: insults are inflected and compounded.
 STEMS = (4, 5)
 #: Second-person words of English, German, French and Spanish.
@@ -35,26 +37,45 @@ def terms(word: str) -> list[str]:
     return [word, *(word[:n] + "*" for n in STEMS if len(word) >= n)]
 
 
-def text_features(text: str, lexicon: dict[str, float]) -> list[float]:
+class Lexicon(dict):
+    """What each word of a text stands for: None, or (weight, term, second person, disguised)."""
+
+    def __init__(self, weights: dict[str, float]) -> None:
+        super().__init__()
+        self.weights = weights
+
+    def __missing__(self, raw: str) -> tuple | None:
+        word = raw.lower()
+        disguised = not word.isalpha() and not word.isdigit()
+        if disguised:
+            word = word.translate(DISGUISES)
+        weight, term = max(((self.weights[t], t) for t in terms(word) if t in self.weights), default=(0.0, ""))
+        found = (weight, term, word in SECOND_PERSON, disguised)
+        self[raw] = found if any(found) else None
+        return self[raw]
+
+
+def text_features(text: str, lexicon: Lexicon) -> list[float]:
     """Dense features of a text; an empty one has zeros throughout."""
     words = WORD.findall(text)
-    total, most, hits, people, disguised, found = 0.0, 0.0, [], [], 0, set()
-    for at, raw in enumerate(words):
-        word = raw.lower()
-        if word in SECOND_PERSON:
+    total, most, hits, people, disguises, found = 0.0, 0.0, [], [], 0, set()
+    for at, entry in enumerate(map(lexicon.__getitem__, words)):
+        if entry is None:
+            continue
+        weight, term, person, disguised = entry
+        disguises += disguised
+        if person:
             people.append(at)
-        if not word.isalpha() and not word.isdigit():
-            disguised += 1
-            word = word.translate(DISGUISES)
-        weight, term = max(((lexicon[t], t) for t in terms(word) if t in lexicon), default=(0.0, ""))
         if weight:
             total, most = total + weight, max(most, weight)
             hits.append(at)
             found.add(term)
-    aimed = sum(any(abs(h - p) <= NEAR for p in people) for h in hits) if len(people) * len(hits) < 10_000 else len(hits)
+    nearest = [min(people[max(0, k - 1):k + 1], key=lambda p: abs(p - h), default=None)
+               for h, k in zip(hits, (bisect(people, h) for h in hits))]
+    aimed = sum(p is not None and abs(h - p) <= NEAR for h, p in zip(hits, nearest))
     n, chars = max(len(words), 1), max(len(text), 1)
-    return [total / n, most, float(len(found)), len(hits) / n, aimed / n, disguised / n,
-            sum(map(str.isupper, text)) / chars, (text.count("!") + text.count("?")) / chars, math.log1p(len(words))]
+    return [total / n, most, float(len(found)), len(hits) / n, aimed / n, disguises / n,
+            len(CAPITAL.findall(text)) / chars, (text.count("!") + text.count("?")) / chars, math.log1p(len(words))]
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -90,7 +111,8 @@ def _features(lexicons: list[dict[str, float]]) -> Callable[[Iterator[pa.RecordB
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             which = batch.column("lexicon").to_pylist()
-            rows = [text_features(text.as_py() or "", lexicons[k]) for text, k in zip(batch.column("text"), which)]
+            known = [Lexicon(weights) for weights in lexicons]
+            rows = [text_features(text.as_py() or "", known[k]) for text, k in zip(batch.column("text"), which)]
             columns = [c for c in batch.schema.names if c not in ("text", "lexicon")]
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in columns), pa.array(rows, pa.list_(pa.float64()))],
                                              [*columns, "features"])
