@@ -57,6 +57,11 @@ LABEL_COLUMNS = ("station_id", "date", "latitude", "longitude", "tmax", "tmin",
                  "is_drought", "is_flood", "is_heatwave", "is_cold_spell", "extreme_event")
 
 
+def label_inputs(drought_basis: str = "sum") -> list[str]:
+    """The feature columns that thresholds and labels need."""
+    return list(dict.fromkeys([*LABEL_COLUMNS[:7], *(r[2] for r in EVENT_RULES), *(s[1] for s in _specs(drought_basis))]))
+
+
 def label_station_days(features: DataFrame, thresholds: DataFrame, precedence: tuple[int, ...] = (1, 2, 3, 4)) -> DataFrame:
     """Station-day event flags and label (see :func:`flag_events`), without the other features."""
     return flag_events(features, thresholds, precedence).select(*LABEL_COLUMNS)

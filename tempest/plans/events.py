@@ -1,6 +1,6 @@
 """Feature, threshold and label jobs over the observation and station tables.
 
-Each function takes ``(spark, tables_dir)`` and returns a lazy DataFrame.
+Each function takes ``(spark, tables_dir)``. Label jobs compute their features at once.
 """
 
 from __future__ import annotations
@@ -37,17 +37,14 @@ def event_thresholds_approx(spark: SparkSession, root: str) -> DataFrame:
     return events.event_thresholds_approx(event_features(spark, root))
 
 
-def materialized_features(spark: SparkSession, root: str) -> DataFrame:
-    """Event features written once to the shared checkpoint folder.
+def label_station_days(spark: SparkSession, root: str) -> DataFrame:
+    """Event flags and label of every station-day.
 
-    Labels read the features twice (for the thresholds and for the flags);
-    materialising them first runs the pivot and the windows only once.
+    Labels read the features twice, for the thresholds and for the flags. So
+    the few columns they need are written once to the shared checkpoint folder,
+    which runs the pivot and the windows only once.
     """
-    return materialize(event_features(spark, root))
-
-
-def label_station_days(spark: SparkSession, root: str) -> DataFrame:
-    feats = materialized_features(spark, root)
+    feats = materialize(event_features(spark, root).select(*events.label_inputs()))
     return events.label_station_days(feats, events.event_thresholds(feats))
 
 

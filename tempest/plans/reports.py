@@ -73,15 +73,15 @@ def profile_region(spark: SparkSession, root: str, out: str | None = None) -> Da
     names = inputs.country_names(spark, root)
     regions = geography.station_regions(stations).filter(F.col("in_box"))
     obs = cleaning.restrict_to_stations(inputs.typed_observations(spark, root), regions.select("station_id"))
+    boxed = stations.join(regions.select("station_id").distinct(), "station_id", "left_semi")
     low, high = REGIONAL_TEMPERATURE_RANGE
     reports = {
         "stations_per_region": lambda: geography.stations_per_region(regions),
         "regional_distribution": lambda: geography.regional_distribution(obs, regions),
         "regional_temperature": lambda: geography.regional_temperature(obs, regions),
         "top_countries": lambda: geography.top_countries(obs, names, k=15),
-        "top_countries_by_stations": lambda: geography.top_countries_by_stations(
-            stations.join(regions.select("station_id").distinct(), "station_id", "left_semi"), names, k=15),
-        "country_profiles": lambda: geography.country_profiles(obs, stations, names, n=5),
+        "top_countries_by_stations": lambda: geography.top_countries_by_stations(boxed, names, k=15),
+        "country_profiles": lambda: geography.country_profiles(obs, boxed, names, n=5),
         "top_elements_per_country": lambda: geography.top_elements_per_country(obs, n=5, k=5),
         "volume_overview": lambda: profiling.volume_overview(obs),
         "monthly_volume": lambda: profiling.monthly_volume(obs),

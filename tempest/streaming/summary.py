@@ -5,8 +5,8 @@ station_id) in Spark's state store. Each micro-batch
 
 1. writes the partials it changed under ``state/batch_id={id}``, and
 2. recomputes the summary rows of the months it touched from the latest
-   partial of every station in those months (the month folders of the
-   state table are pruned by the join), writing them under
+   partial of every station in those months (only those months'
+   folders of the state table are read), writing them under
    ``summary/batch_id={id}``.
 
 Both writes replace their folder if the batch is replayed after a failure,
@@ -16,6 +16,9 @@ each (element, year, month) in the summary table.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -45,14 +48,18 @@ def monthly_summary_stream(spark: SparkSession, source: str, out: str, checkpoin
     state, summary = f"{out}/state", f"{out}/summary"
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
         batch.write.mode("overwrite").partitionBy("year", "month").parquet(f"{state}/batch_id={batch_id}")
-        # The months this batch changed: a few rows, one per (element, year, month).
-        touched = F.broadcast(batch.select(*MONTH_KEY).distinct())
-        every = batch.sparkSession.read.parquet(state)
+        touched = batch.select(*MONTH_KEY).distinct()
+        # The calendar months this batch changed, as literals: other folders aren't read.
+        months = [F.col("year").eqNullSafe(F.lit(r.year)) & F.col("month").eqNullSafe(F.lit(r.month))
+                  for r in touched.select("year", "month").distinct().collect()]
+        every = batch.sparkSession.read.parquet(state).where(reduce(or_, months, F.lit(False)))
         same_month = [every[c].eqNullSafe(touched[c]) for c in MONTH_KEY]
         in_months = every.join(touched, same_month[0] & same_month[1] & same_month[2], "left_semi")
         rows = summarize_station_months(_latest(in_months, PARTIAL_KEY, MEASURES))
         rows.write.mode("overwrite").parquet(f"{summary}/batch_id={batch_id}")
+        batch.unpersist()
 
     query = (
         partials.writeStream.outputMode("update")

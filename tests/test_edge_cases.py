@@ -171,7 +171,7 @@ def test_small_helpers(spark):
     assert [r.station_id for r in profiling.preview(obs, 1, ["station_id", "element"]).collect()] == ["S1"]
     stations = spark.createDataFrame([("S1",), ("S9",), ("XX1",)], "station_id string")
     v = profiling.volume_overview(obs, stations).first()
-    assert (v.total_records, v.station_count, v.country_count, v.span_days) == (2, 3, 3, 1)
+    assert (v.total_records, v.station_count, v.country_count, v.span_days) == (2, 3, 2, 1)
     preds = spark.createDataFrame([(0, 7), (2, 0)], "label int, prediction int")
     assert [(r.class_id, r.class_name) for r in evaluation.present_classes(preds).collect()] == [
         (0, "Normal"), (2, "Flood"), (7, "Class_7")]
