@@ -16,9 +16,9 @@ def _to_smallest(edges: DataFrame, keep_all: bool) -> DataFrame:
     least = ends.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
     moved = ends.join(least, "a").where(F.col("b") > F.col("a") if keep_all else F.col("b") != F.col("m"))
     moved = moved.select(F.greatest("b", "m").alias("a"), F.least("b", "m").alias("b"))
-    if not keep_all:
-        moved = moved.union(least.select("a", F.col("m").alias("b")))
-    return moved.where("a != b").distinct()
+    if keep_all:
+        return moved.where("a != b")
+    return moved.union(least.select("a", F.col("m").alias("b"))).where("a != b").distinct()
 
 
 def connected_components(links: DataFrame) -> DataFrame:
