@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tempest.llm.storage import stored
 
 WORD = r"[^\x20\x09-\x0D]+"
+SMALL = 50_000  # sources that are sent to every task, about 5 MB; more are joined by shuffle
 BUCKETS = 4096  # key ranges of a source; a task then orders one range, not a whole source
 
 
@@ -80,6 +81,8 @@ def mix_sources(documents: DataFrame, weights: list[int], share: float = 1.5, mo
            .groupBy("source").agg(F.min_by("key", F.struct(F.abs(F.col("reached") - F.col("rest")), "key")).alias("last_key")))
     plan = (targets.alias("t").join(cut.alias("c"), F.col("t.source").eqNullSafe(F.col("c.source")), "left")
             .select("t.source", "source_size", "target", "epochs", "last_key"))
+    if targets.count() <= SMALL:  # then no task gets all rows of a large source
+        plan = F.broadcast(plan)
     taken = F.col("size") * (F.col("epochs") + F.when(F.col("key") <= F.col("last_key"), 1).otherwise(0))
     return (rows.alias("r").join(plan.alias("p"), F.col("r.source").eqNullSafe(F.col("p.source")))
             .select("doc_id", "size", "source_size", "target", taken.cast("long").alias("taken")))
