@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from tempest.operators import sampling
@@ -72,6 +73,34 @@ def test_smote_balances_with_points_on_segments(spark):
     assert again.exceptAll(out).count() == 0
 
 
+def test_ranks_do_not_depend_on_bucket_size(spark):
+    df = _rows(spark, {0: 500, 1: 40})
+    counts = sampling.group_counts(df, "extreme_event")
+    ranks = [{r.station_id: r["rank"] for r in sampling.rank_within_groups(
+        df, "extreme_event", sampling.seeded_hash(1, "station_id"), counts, size, tie_break=["station_id"]).collect()}
+        for size in (10_000, 37)]
+    assert ranks[0] == ranks[1]
+
+
+def test_smote_never_copies_a_row_of_a_small_class(spark):
+    df = _rows(spark, {0: 60, 1: 3})
+    synth = sampling.smote(df, "features", ["station_id", "day"]).filter("is_synthetic").collect()
+    originals = {tuple(r.features) for r in df.filter("extreme_event = 1").collect()}
+    assert len(synth) == 57 and not originals & {tuple(r.features) for r in synth}
+
+
+def test_neighbours_are_far_closer_than_random_rows(spark):
+    rng = np.random.default_rng(3)
+    x = rng.standard_normal((3000, 4)) @ rng.standard_normal((4, 12))
+    rows = spark.createDataFrame([(i, 1, v.tolist()) for i, v in enumerate(x)], "id long, group int, x array<double>")
+    found = sampling.near_neighbours(rows, {1: len(x)}, [1.0] * 12, k=5, block_rows=200).collect()
+    assert len(found) == len(x) and all(len(r.near) == 5 and r.id not in {n.id for n in r.near} for r in found)
+    chosen = np.mean([n.distance for r in found for n in r.near])
+    apart = np.sqrt(((x[:300, None] - x[None]) ** 2).sum(2))
+    nearest = np.sort(apart, axis=1)[:, 1:6].mean()
+    assert chosen < 1.5 * nearest and chosen < apart.mean() / 3
+
+
 def _on_segment(p, a, b):
     d = [y - x for x, y in zip(a, b)]
     ts = [(pi - x) / di for pi, x, di in zip(p, a, d) if abs(di) > 1e-12]
