@@ -18,14 +18,22 @@ from tempest.operators import evaluation, events, features, models, sampling
 from tempest.operators.features import FEATURE_NAMES
 from tempest.plans import inputs
 from tempest.session import materialize, work_dir
-from tempest.sources import write_json, write_table, write_training_sets
+from tempest.sources import load_table, write_json, write_table, write_training_sets
 
 KEY = ("station_id", "date", "latitude", "longitude")
 TEST_SHARE = 0.2
 SEED = 42
 
-_SPLITS: dict[tuple[str, str], DataFrame] = {}
-_FORESTS: dict[tuple[str, str], tuple[str, DataFrame]] = {}
+_SPLITS: dict[tuple, DataFrame] = {}
+_FORESTS: dict[tuple, tuple[str, models.ModelBundle]] = {}
+
+
+def _tables_now(spark: SparkSession, root: str) -> tuple:
+    """Names this session and the present state of the tables that training reads: changed files give another value."""
+    files = F.xxhash64("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+    state = [load_table(spark, root, name).select(files.alias("file")).distinct().agg(
+        F.count("file"), F.bit_xor("file")).first() for name in ("observations", "station_lines")]
+    return (spark.sparkContext.applicationId, root, *map(tuple, state))
 
 
 def complete_labelled_days(spark: SparkSession, root: str) -> DataFrame:
@@ -38,11 +46,11 @@ def complete_labelled_days(spark: SparkSession, root: str) -> DataFrame:
 
 def split_days(spark: SparkSession, root: str) -> DataFrame:
     """Complete labelled station-days with ``is_test`` (stratified 80/20, seed 42), materialised once per run."""
-    memo = (spark.sparkContext.applicationId, root)
+    memo = _tables_now(spark, root)
     if memo not in _SPLITS:
         split = sampling.stratified_split(complete_labelled_days(spark, root), KEY, test_share=TEST_SHARE, seed=SEED)
-        # Spread the rows evenly over every core: model fits run one task per partition.
-        _SPLITS[memo] = materialize(split.repartition(spark.sparkContext.defaultParallelism))
+        # Spread the rows evenly: model fits run one task per partition.
+        _SPLITS[memo] = materialize(split.repartition(*KEY))
     return _SPLITS[memo]
 
 
@@ -71,7 +79,7 @@ def _scored_rows(bundle: models.ModelBundle, test: DataFrame) -> DataFrame:
 
 def trained_forest(spark: SparkSession, root: str) -> tuple[str, models.ModelBundle]:
     """Fit (once per run and folder) the random forest on the training rows and save its bundle."""
-    memo = (spark.sparkContext.applicationId, root)
+    memo = _tables_now(spark, root)
     if memo not in _FORESTS:
         bundle = models.fit_random_forest(_train(spark, root))
         path = work_dir(spark, "event-forest")
@@ -184,7 +192,7 @@ def _unpack(rows: DataFrame) -> DataFrame:
 
 
 def train_and_compare_models(spark: SparkSession, root: str, out: str | None = None, rounds: int = 100) -> DataFrame:
-    """Compare mode: the forest and boosted trees (SMOTE-balanced, else class-weighted) on the same split.
+    """Compare mode: the forest and boosted trees on the same split, the trees on SMOTE-balanced rows.
 
     Writes both bundles and the comparison table as CSV with a header.
     """
@@ -195,10 +203,7 @@ def train_and_compare_models(spark: SparkSession, root: str, out: str | None = N
     m = _metrics_of(materialize(_scored_rows(forest, test)))
     models.save_bundle(forest, f"{out}/random_forest", spark)
     results.append(("random_forest", m["accuracy"], m["precision"], m["recall"], m["f1"], m["auc"], forest.training_seconds))
-    try:
-        balanced = materialize(_unpack(smote_training_rows(spark, root))).withColumn("weight", F.lit(1.0))
-    except Exception:
-        balanced = sampling.with_class_weights(_train(spark, root))
+    balanced = materialize(_unpack(smote_training_rows(spark, root))).withColumn("weight", F.lit(1.0))
     boosted = models.fit_boosted_trees(balanced, rounds=rounds)
     m = _metrics_of(materialize(_scored_rows(boosted, test)))
     models.save_bundle(boosted, f"{out}/boosted_trees", spark)
