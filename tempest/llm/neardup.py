@@ -9,21 +9,23 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tempest.llm.wordhash import distinct, mix, shingle_hashes, text_batches, word_hashes
 from tempest.llm.components import connected_components
+from tempest.llm.packing import pack_texts, unpack_texts
 from tempest.llm.storage import stored
+from tempest.llm.wordhash import distinct, mix, shingle_hashes, text_batches, word_hashes
 
 POSTED = 24  # MinHash coordinates of a text that are posted
 # Texts that share 80 % of their shingles agree in fewer of these than MATCHES
 # about once in a million pairs.
 MATCHES = 9
-COUNTED = 128  # coordinates in which candidates are compared; a byte of each is kept
-# Such texts agree in 102 of them on average, and in fewer than this even more rarely.
-AGREE = 76
+COUNTED = 128  # coordinates in which candidates are compared; four bits of each are kept
+# Such texts agree in 104 of them on average, and in fewer than this even more rarely.
+AGREE = 79
 _FACTORS = np.random.default_rng(5).integers(1, 2**32, POSTED + COUNTED, dtype=np.uint32) | np.uint32(1)
 SHORT_LIST = 8  # posting lists up to this length are compared all at once
 BLOCK = 64  # texts compared at a time, at least
 BLOCK_LIMIT = 4096  # and at most, whatever a group's size
+ID_WORDS = 1 << 17  # rows of the bit map that sorts out texts without candidates
 
 
 def _sketches(shingle_words: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -47,7 +49,8 @@ def _sketches(shingle_words: int) -> Callable[[Iterator[pa.RecordBatch]], Iterat
                         if k < POSTED:
                             posted[filled, k] = least.view(np.int32)
                         else:
-                            counted[filled, k - POSTED] = mix(least.astype(np.uint64)) >> np.uint64(56)
+                            counted[filled, k - POSTED] = mix(least.astype(np.uint64)) >> np.uint64(60)
+                counted = counted[:, ::2] << 4 | counted[:, 1::2]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id")[first:end], pa.array(sizes), pa.array(print_a), pa.array(print_b),
                      pa.ListArray.from_arrays(np.arange(0, posted.size + 1, POSTED, dtype=np.int32), posted.ravel()),
@@ -80,13 +83,6 @@ def _group_starts(table: pa.Table, key: str) -> np.ndarray:
     return np.concatenate([[0], np.flatnonzero(keys[1:] != keys[:-1]) + 1, [len(keys)]])
 
 
-def _values(table: pa.Table, column: str) -> tuple[np.ndarray, np.ndarray]:
-    """Values of a list column and where each row's begin, with their end."""
-    rows = table.column(column)
-    lengths = np.concatenate([c.value_lengths().to_numpy() for c in rows.chunks])
-    return np.concatenate([c.flatten().to_numpy() for c in rows.chunks]), np.append(0, np.cumsum(lengths))
-
-
 def _forest(n: int, linked: Callable[[int], np.ndarray]) -> list[tuple[int, int]]:
     """Links that connect ``n`` items just as all their links would.
 
@@ -117,7 +113,8 @@ def _match_signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
     for table in _groups(batches, "part"):
         starts = _group_starts(table, "part")
         ids = table.column("doc_id").to_numpy()
-        values = np.frombuffer(b"".join(table.column("counted").to_pylist()), np.uint8).reshape(-1, COUNTED)
+        counted = np.frombuffer(b"".join(table.column("counted").to_pylist()), np.uint8).reshape(-1, COUNTED // 2)
+        values = np.hstack([counted >> 4, counted & 15])
         sizes = np.diff(starts)
         ends = np.repeat(starts[1:], sizes)
         short = np.repeat(sizes <= SHORT_LIST, sizes)
@@ -134,27 +131,23 @@ def _match_signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
                 yield _links(ids, *(np.array(found).T + starts[k]))
 
 
-def _shingle_sets(shingle_words: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for first, end, data, offsets in text_batches(batch.column("text")):
-                hashes, texts = distinct(*shingle_hashes(
-                    *word_hashes(data, offsets), shingle_words))
-                ends = np.append(0, np.cumsum(np.bincount(texts, minlength=end - first)))
-                sets = pa.ListArray.from_arrays(ends.astype(np.int32), hashes.view(np.int64))
-                yield pa.RecordBatch.from_arrays(
-                    [*(batch.column(c)[first:end] for c in ("doc_id", "component", "members")), sets],
-                    ["doc_id", "component", "members", "shingles"])
-    return run
+def _shingle_sets(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct shingles of each text, one text after the other, and where each text's begin, with their end."""
+    shingles, sizes = [], []
+    for first, end, data, offsets in text_batches(texts):
+        hashes, owners = distinct(*shingle_hashes(*word_hashes(data, offsets), shingle_words))
+        shingles.append(hashes)
+        sizes.append(np.bincount(owners, minlength=end - first))
+    return np.concatenate(shingles), np.append(0, np.cumsum(np.concatenate(sizes)))
 
 
-def _match_sets(percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _match_sets(shingle_words: int, percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Links between the texts of a group whose full shingle sets are similar enough."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in _groups(batches, "part"):
             starts = _group_starts(table, "part")
             ids = table.column("doc_id").to_numpy()
-            shingles, ends = _values(table, "shingles")
+            shingles, ends = _shingle_sets(pa.array(unpack_texts(table), pa.large_binary()), shingle_words)
             for low, high in zip(starts[:-1], starts[1:]):
                 values, number = np.unique(shingles[ends[low]:ends[high]], return_inverse=True)
                 at = ends[low:high + 1] - ends[low]
@@ -185,6 +178,24 @@ def _in_blocks(rows: DataFrame, group: str, block: Column, *columns: str) -> Dat
     return rows.select(part.alias("part"), *columns).repartition("part").sortWithinPartitions("part")
 
 
+def _perhaps_among(documents: DataFrame, ids: DataFrame) -> DataFrame:
+    """Documents whose doc_id is in ``ids`` (column node), and a few more; their texts aren't shuffled.
+
+    Every id sets a bit in one of ID_WORDS numbers, so what is broadcast has a
+    fixed bound. With very many ids more of the others pass.
+    """
+    def place(name: str) -> tuple[Column, Column]:
+        h = F.xxhash64(name)
+        return h.bitwiseAND(F.lit(ID_WORDS - 1)), F.shiftrightunsigned(h, 58).cast("int")
+
+    word, bit = place("node")
+    bits = ids.select(word.alias("word"), F.expr("1L").alias("one"), bit.alias("bit")).groupBy("word").agg(
+        F.bit_or(F.call_function("shiftleft", "one", "bit")).alias("bits"))
+    word, bit = place("doc_id")
+    return documents.join(F.broadcast(bits), word == F.col("word")).where(
+        F.getbit("bits", bit) == 1).select(documents.columns)
+
+
 def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """The near-duplicate group of every document: (doc_id, n_shingles, component_id, kept).
 
@@ -222,12 +233,10 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
     groups = connected_components(candidates)
 
     sizes = groups.groupBy("component").agg(F.count(F.lit(1)).alias("members"))
-    members = documents.join(groups.join(sizes, "component").withColumnRenamed("node", "doc_id"), "doc_id").select(
-        "doc_id", "component", "members", "text")
+    members = pack_texts(_perhaps_among(documents, groups)).join(groups.join(sizes, "component").withColumnRenamed("node", "doc_id"), "doc_id")
     block = F.least(F.lit(BLOCK_LIMIT), F.greatest(F.lit(BLOCK), F.col("members") / 32))
-    links = _in_blocks(members.mapInArrow(
-        _shingle_sets(shingle_words), "doc_id long, component long, members long, shingles array<long>"),
-        "component", block, "doc_id", "shingles").mapInArrow(_match_sets(percent), "a long, b long")
+    links = _in_blocks(members, "component", block, "doc_id", "n_bytes", "packed").mapInArrow(
+        _match_sets(shingle_words, percent), "a long, b long")
     found = connected_components(links)
 
     labels = sets.join(found, sets["doc_id"] == found["node"], "left").select(

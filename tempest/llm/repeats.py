@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tempest.llm.packing import pack_texts, unpack_texts
 from tempest.llm.wordhash import mix, text_batches
 
 GRAM = 12  # bytes at which suffixes are chosen and compared first
@@ -235,22 +236,11 @@ def _merge_runs(length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa
     return run
 
 
-def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Texts compressed one by one, smaller than Spark's own compression makes them on their way."""
-    codec = pa.Codec("zstd", 3)
-    for batch in batches:
-        texts = [(text.as_buffer() if text.is_valid else None) or pa.py_buffer(b"") for text in batch.column("text")]
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), pa.array([t.size for t in texts], pa.int64()),
-             pa.array([codec.compress(t, asbytes=True) for t in texts], pa.binary())], ["doc_id", "n_bytes", "packed"])
-
-
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    codec = pa.Codec("zstd")
     for batch in batches:
         rows = []
-        for packed, size, begins, ends in zip(*(batch.column(c) for c in ("packed", "n_bytes", "begins", "ends"))):
-            data = memoryview(codec.decompress(packed.as_buffer(), size.as_py(), asbytes=True))
+        for text, begins, ends in zip(unpack_texts(batch), batch.column("begins"), batch.column("ends")):
+            data = memoryview(text)
             digest, at, removed, spans = hashlib.sha256(), 0, 0, 0
             for begin, end in sorted(zip(begins.as_py() or (), ends.as_py() or ())):
                 if begin > at or not spans:
@@ -295,6 +285,5 @@ def remove_repeats(documents: DataFrame, length: int = 50) -> DataFrame:
     doc_id names one text.
     """
     documents = documents.select(F.col("doc_id").cast("long"), "text")
-    packed = documents.mapInArrow(_pack, "doc_id long, n_bytes long, packed binary")
-    return packed.join(repeated_spans(documents, length), "doc_id", "left").mapInArrow(
+    return pack_texts(documents).join(repeated_spans(documents, length), "doc_id", "left").mapInArrow(
         _remove, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string")

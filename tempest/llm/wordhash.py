@@ -48,7 +48,8 @@ def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
 
 def text_batches(column: pa.Array, size: int = BATCH) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """Whole texts in batches of about ``size`` bytes: first row, end row, bytes, offsets in them. Null is empty."""
-    column = column.cast(pa.large_string()).fill_null("") if len(column) else column
+    if len(column) and not pa.types.is_large_binary(column.type):
+        column = column.cast(pa.large_string()).fill_null("")
     first = 0
     while first < len(column):
         offsets = np.frombuffer(column.buffers()[1], np.int64)[column.offset:column.offset + len(column) + 1]
