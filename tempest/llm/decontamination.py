@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tempest.llm.wordhash import distinct, shingle_hashes, text_batches, word_hashes
+from tempest.llm.wordhash import shingle_hashes, text_batches, word_hashes
 
 UNIT = 32  # words of an item that are indexed together
 PASSAGE = 2 * UNIT  # words of a query; passages start every UNIT words, so one holds any whole unit
@@ -19,6 +19,7 @@ RETRIEVE = 0.7  # share of a unit's own score that a passage must reach
 REST = 0.45  # most that a unit's words may weigh that aren't essential
 SHINGLE = 5
 QUESTION, ANSWER = 0.6, 0.5  # shares of their shingles that a document must hold
+NEAR = 5  # most words between a part too short for a shingle and the rest of its item
 SHARD_CHARS = 32_000_000  # text of the items indexed at a time: bounds what each task receives
 K1, B = 1.2, 0.75
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -42,12 +43,44 @@ class Index:
     unit_weights: np.ndarray
     items: np.ndarray  # the item of each unit
     item_ids: list
-    parts: list  # question and answer shingles of each item
+    item_at: np.ndarray  # where each item's words begin
+    item_words: np.ndarray  # in their order
+    questions: np.ndarray  # how many words of each item are its question
 
     def score(self, unit: int, passage: np.ndarray) -> float:
         own = slice(self.unit_at[unit], self.unit_at[unit + 1])
         return self.unit_weights[own][np.isin(self.unit_words[own], passage)].sum()
 
+    def overlaps(self, item: int, document: dict[int, np.ndarray]) -> list[float | None]:
+        """Shares of an item's question and answer that a document holds, given its runs of 1 to SHINGLE words.
+
+        A part too short for a shingle counts as one run, which must stand near
+        the other part: a word or two alone are in many texts. One changed word can
+        spoil all shingles of a short part, so those it shares with the other part
+        may count instead.
+        """
+        words, cut = self.item_words[self.item_at[item]:self.item_at[item + 1]], self.questions[item]
+        parts = words[:cut], words[cut:]
+        runs = [_runs(part, SHINGLE) for part in parts]
+        sizes = [min(len(part), SHINGLE) for part in parts]
+        shares = [float(np.isin(np.unique(r), document[n]).mean()) if n else None for r, n in zip(runs, sizes)]
+        if not all(sizes):
+            return shares
+        whole, size = _runs(words, SHINGLE), min(len(words), SHINGLE)
+        for k, shared in enumerate((whole[:cut], whole[max(cut - SHINGLE + 1, 0):])):
+            if sizes[k] < SHINGLE and shares[k]:
+                own, other = (np.flatnonzero(np.isin(document[sizes[j]], runs[j])) for j in (k, 1 - k))
+                low, high = own - sizes[1 - k] - NEAR, own + sizes[k] + NEAR
+                shares[k] = float((np.searchsorted(other, high, "right") > np.searchsorted(other, low)).any())
+            if len(parts[k]) < 2 * SHINGLE:
+                shares[k] = max(shares[k], float(np.isin(np.unique(shared), document[size]).mean()))
+        return shares
+
+
+def _runs(words: np.ndarray, length: int) -> np.ndarray:
+    """The hash of every run of ``length`` words of a text, in order; a shorter text is one run."""
+    return shingle_hashes(words, np.zeros(len(words), np.int64), length)[0]
+
 
 def _hashes(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     parts = [word_hashes(data, offsets) + (first,) for first, _, data, offsets in text_batches(pa.array(texts, pa.string()))]
@@ -86,13 +119,10 @@ def build_index(items: list[tuple[int, str, str]]) -> Index | None:
     own = np.flatnonzero(essential)
     own = own[np.argsort(word[own], kind="stable")]
     used, first = np.unique(word[own], return_index=True)
-    shingles = [[np.zeros(0, np.uint64)] * 2 for _ in items]
-    for k, texts in enumerate(([q or "" for _, q, _ in items], [a or "" for _, _, a in items])):
-        found, text = distinct(*shingle_hashes(*_hashes(texts), SHINGLE))
-        for i in range(len(items)):
-            shingles[i][k] = found[slice(*np.searchsorted(text, [i, i + 1]))]
+    questions = np.array([len(WORD.findall(q or "")) for _, q, _ in items])
     return Index(vocabulary[used], np.append(first, len(own)), unit_of[own], weights[own], rest, unit_at,
-                 vocabulary[word], weights, unit_items, [i for i, _, _ in items], shingles)
+                 vocabulary[word], weights, unit_items, [i for i, _, _ in items],
+                 np.searchsorted(owner, np.arange(len(items) + 1)), words, questions)
 
 
 def _search(index: Index) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -131,9 +161,9 @@ def _search(index: Index) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Re
                 rows = []
                 for text in sorted({text for text, _ in found}):
                     own = slice(*np.searchsorted(texts, [text, text + 1]))
-                    shingles = shingle_hashes(words[own], texts[own] - text, SHINGLE)[0]
+                    document = {n: _runs(words[own], n) for n in range(1, SHINGLE + 1)}
                     for item in sorted(i for t, i in found if t == text):
-                        question, answer = (float(np.isin(p, shingles).mean()) if len(p) else None for p in index.parts[item])
+                        question, answer = index.overlaps(item, document)
                         if (question is None or question >= QUESTION) and (answer is None or answer >= ANSWER):
                             rows.append((batch.column("doc_id")[first + int(text)].as_py(), index.item_ids[item], question, answer))
                 if rows:
@@ -150,7 +180,8 @@ def find_benchmark_items(documents: DataFrame, items: DataFrame) -> DataFrame:
     queries a BM25 index of the items. As in WAND, upper bounds rule out nearly
     every passage: one that lacks a unit's rarest words can't reach RETRIEVE. The
     rest is scored in full. A retrieved item counts if the document holds at least
-    QUESTION of the question's SHINGLE-word shingles and ANSWER of the answer's.
+    QUESTION of the question's SHINGLE-word shingles and ANSWER of the answer's;
+    :meth:`Index.overlaps` says how parts of few words are held.
     An overlap is null where the item lacks that part. Items are indexed in shards
     of bounded text, with one pass over the documents for each. Null and empty
     texts match nothing; without items the result is empty.

@@ -196,6 +196,21 @@ def test_benchmark_items_are_found(spark):
     assert find_benchmark_items(documents, question_and_answer(table.limit(0))).count() == 0
 
 
+def test_short_questions_and_answers_are_found(spark):
+    rng = random.Random(10)
+    filler = lambda n: " ".join(sentence(rng, n))
+    items = [(n, filler(30) + ".", filler(n) or None) for n in range(6)]
+    items += [(10, "Why so?", filler(20)), (11, "Who?", "Me."), (12, "three words only", None)]
+    texts = {i: f"{filler(70)} {q} {a or ''} {filler(40)}" for i, q, a in items}
+    expected = {(i, i) for i in texts}
+    long, answer = items[5][1:]
+    texts |= {20: f"{filler(9)} {long} {answer}*** {filler(9)}", 21: f"{items[1][1]} The answer: {items[1][2]}",
+              22: f"{items[1][1]} {filler(30)} {items[1][2]}", 23: items[3][1]}  # the last two lack the answer at its place
+    documents = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    table = spark.createDataFrame(items, "item_id long, question string, answer string")
+    assert {(r[0], r[1]) for r in find_benchmark_items(documents, table).collect()} == expected | {(20, 5), (21, 1)}
+
+
 def test_language_of_unseen_texts(spark, sf001):
     documents = spark.read.parquet(f"{sf001}/documents.parquet")
     profiles = learn_profiles(documents.where("doc_id % 2 = 0"))
