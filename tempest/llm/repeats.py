@@ -16,6 +16,8 @@ from tempest.llm.wordhash import mix, text_batches
 GRAM = 12  # bytes at which suffixes are chosen and compared first
 RUN = 1 << 21  # bytes of text whose suffixes are sorted together
 SLICE = 50_000  # suffixes compared at a time
+SAMPLE = 1024  # one text in so many tells which grams are common
+COMMON = 1 << 20  # most grams that are treated as common
 _U = np.uint64
 _BASE = 0x9E3779B97F4A7C15
 _BYTES = np.random.default_rng(11).integers(1, 2**63, 256, dtype=_U)
@@ -36,18 +38,36 @@ class _Windows:
         return mix((self.sums[ends] - self.sums[begins]) * self.inverse[begins])
 
 
-def _anchors(windows: _Windows, offsets: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+class _Common:
+    """Tells which GRAM hashes are common; made from a sorted array of them."""
+
+    def __init__(self, grams: np.ndarray) -> None:
+        self.grams = grams
+        self.rough = np.zeros(1 << 16, bool)  # quickly rules out most hashes
+        self.rough[grams >> _U(48)] = True
+
+    def __call__(self, hashes: np.ndarray) -> np.ndarray:
+        found = np.zeros(len(hashes), bool)
+        if len(self.grams):
+            at = np.flatnonzero(self.rough[hashes >> _U(48)])
+            found[at] = self.grams[np.minimum(np.searchsorted(self.grams, hashes[at]), len(self.grams) - 1)] == hashes[at]
+        return found
+
+
+def _anchors(windows: _Windows, offsets: np.ndarray, length: int, common: _Common) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Stretches of starts that share an anchor: first start, last start, anchor.
 
     The anchor of a start is the place of the least GRAM hash among the
-    ``length`` bytes from there. Equal strings have it at the same place, so
-    comparing suffixes at anchors finds every repeat.
+    ``length`` bytes from there; common grams come after all others. Equal
+    strings have it at the same place, so comparing suffixes at anchors finds
+    every repeat.
     """
     n = offsets[-1]
     if n < length:
         return (np.zeros(0, np.int64),) * 3
     places = np.arange(n - GRAM + 1)
-    keys = windows(places, places + GRAM) & ~_U(0xFFFFFFFF) | places.astype(_U)
+    keys = windows(places, places + GRAM)
+    keys = (keys >> _U(1) | common(keys).astype(_U) << _U(63)) & ~_U(0xFFFFFFFF) | places.astype(_U)
     width, reach = length - GRAM + 1, 1
     while reach < width:  # least key of a window that doubles until it fits
         step = min(reach, width - reach)
@@ -129,14 +149,35 @@ def _span_rows(docs: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> list[p
     return [pa.array(ids), *(pa.ListArray.from_arrays(at, v[order].astype(np.int64)) for v in (begins, ends))]
 
 
-def _sorted_runs(length: int, parts: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for _, _, data, _ in text_batches(batch.column("text"), RUN):
+            places = np.arange(max(len(data) - GRAM + 1, 0))
+            grams, counts = np.unique(_Windows(data)(places, places + GRAM), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(grams.view(np.int64)), pa.array(counts)], ["gram", "n"])
+
+
+def _common_grams(documents: DataFrame) -> np.ndarray:
+    """Sorted hashes of the strings of GRAM bytes that stand in about SLICE places or more.
+
+    A sample will do: which grams are common decides where strings are compared, not the result.
+    """
+    counts = documents.where(F.pmod(F.xxhash64("doc_id"), F.lit(SAMPLE)) == 0).select("text").mapInArrow(_count_grams, "gram long, n long")
+    often = counts.groupBy("gram").agg(F.sum("n").alias("n")).where(F.col("n") >= SLICE // SAMPLE)
+    rows = often.orderBy(F.desc("n"), "gram").limit(COMMON).select("gram").toArrow()
+    return np.sort(rows.column("gram").to_numpy().view(_U))
+
+
+def _sorted_runs(length: int, parts: int, grams: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    common = _Common(grams)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = ["part", "n", "size", "run", *SPANS]
         for batch in batches:
             for row, end, data, offsets in text_batches(batch.column("text"), RUN):
                 ids = batch.column("doc_id")[row:end].to_numpy()
                 windows = _Windows(data)
-                first, last, anchor = _anchors(windows, offsets, length)
+                first, last, anchor = _anchors(windows, offsets, length, common)
                 if not len(first):
                     continue
                 text = np.searchsorted(offsets, first, "right") - 1
@@ -153,8 +194,18 @@ def _sorted_runs(length: int, parts: int) -> Callable[[Iterator[pa.RecordBatch]]
                     n = len(spans[0])
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(np.arange(n, dtype=np.int32) % parts), *(pa.nulls(n, t) for t in (pa.int64(), pa.int64(), pa.binary())), *spans], names)
-                gram = windows(anchor, anchor + GRAM)
-                part = np.where(known, -1, (gram % _U(parts)).astype(np.int64))
+                first, last, anchor, docs, starts = (v[~known] for v in (first, last, anchor, docs, starts))
+                key = windows(anchor, anchor + GRAM)
+                spread = common(key)
+                if spread.any():  # string by string, each to the part of its own hash: a common anchor would fill one part
+                    counts = np.where(spread, last - first + 1, 1)
+                    single = _ragged(first, counts)
+                    first, last, anchor, docs, starts, key, spread = (
+                        np.repeat(v, counts) for v in (first, last, anchor, docs, starts, key, spread))
+                    starts = starts + single - first
+                    first, last, anchor = single, np.where(spread, single, last), np.where(spread, single, anchor)
+                    key = np.where(spread, windows(first, first + length), key)
+                part = (key % _U(parts)).astype(np.int64)
                 order = np.argsort(part, kind="stable")
                 bounds = np.searchsorted(part[order], np.arange(parts + 1))
                 for k in np.flatnonzero(np.diff(bounds)):
@@ -265,14 +316,16 @@ def repeated_spans(documents: DataFrame, length: int = 50) -> DataFrame:
 
     Each task sorts the suffixes of its texts at anchors, about one in twenty
     bytes, and sends them front-coded and compressed; only the first of equal
-    ones in a run travels. The receiving task merges the runs of its part.
+    ones in a run travels. The receiving task merges the runs of its part. Strings
+    of common grams only, such as a line that many texts start with, are spread by
+    their own hashes, so that no part grows with the number of those texts.
     """
     documents = documents.select(F.col("doc_id").cast("long"), "text").where("doc_id IS NOT NULL AND text IS NOT NULL")
     spark = documents.sparkSession
     # As many parts as the input has splits, so that a part stays of one size whatever the table's.
     parts = max(documents.rdd.getNumPartitions(), int(spark.conf.get("spark.sql.shuffle.partitions")))
     spans = "doc_id long, begins array<long>, ends array<long>"
-    runs = documents.mapInArrow(_sorted_runs(length, parts), f"part int, n long, size long, run binary, {spans}")
+    runs = documents.mapInArrow(_sorted_runs(length, parts, _common_grams(documents)), f"part int, n long, size long, run binary, {spans}")
     found = runs.repartition(parts, "part").sortWithinPartitions("part").mapInArrow(_merge_runs(length), spans)
     return found.groupBy("doc_id").agg(F.flatten(F.collect_list("begins")).alias("begins"),
                                        F.flatten(F.collect_list("ends")).alias("ends"))

@@ -11,6 +11,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from tempest.llm import repeats
 from tempest.llm.components import connected_components
 from tempest.llm.decontamination import find_benchmark_items, question_and_answer
 from tempest.llm.html_text import extract_text
@@ -83,7 +84,7 @@ def test_components_of_a_long_path(spark):
     assert got == {i: 0 for i in range(41)} | {100: 100, 101: 100}
 
 
-def test_repeats_equal_brute_force(documents, texts):
+def without_repeats(texts: dict[int, str | None]) -> dict[int, tuple]:
     data = {i: (t or "").encode() for i, t in texts.items()}
     first: dict[bytes, int] = {}
     for i in sorted(data):
@@ -97,7 +98,25 @@ def test_repeats_equal_brute_force(documents, texts):
                 gone[p:p + 50] = b"\1" * 50
         kept = bytes(c for c, g in zip(own, gone) if not g)
         expected[i] = (len(own), sum(gone), len(re.findall(b"\1+", gone)), hashlib.sha256(kept).hexdigest())
-    assert {r[0]: tuple(r[1:]) for r in remove_repeats(documents).collect()} == expected
+    return expected
+
+
+def test_repeats_equal_brute_force(documents, texts):
+    assert {r[0]: tuple(r[1:]) for r in remove_repeats(documents).collect()} == without_repeats(texts)
+
+
+def test_a_common_first_line_does_not_fill_one_part(spark, monkeypatch):
+    rng = random.Random(12)
+    monkeypatch.setattr(repeats, "SAMPLE", 1)
+    monkeypatch.setattr(repeats, "SLICE", 100)
+    texts = {i: "A line that every text of this source has.\n" + " ".join(sentence(rng, 12, 10**6)) for i in range(2000)}
+    texts |= {2000 + i: texts[i][:60 + i] for i in range(50)}
+    documents = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(4)
+    assert {r[0]: tuple(r[1:]) for r in remove_repeats(documents).collect()} == without_repeats(texts)
+    runs = documents.mapInArrow(repeats._sorted_runs(50, 64, repeats._common_grams(documents)),
+                                "part int, n long, size long, run binary, doc_id long, begins array<long>, ends array<long>")
+    sizes = [r[1] for r in runs.where("run IS NOT NULL").groupBy("part").agg(F.sum("n")).collect()]
+    assert max(sizes) < 3 * sum(sizes) / 64
 
 
 def test_text_statistics(documents, texts):
