@@ -27,7 +27,7 @@ CLUTTER_NAMES = frozenset("""ad ads advert adverts advertisement banner breadcru
     cookies consent disqus footer header masthead menu modal nav navbar navigation newsletter notice notices popup promo
     promoted related share sharing sidebar social sponsor sponsored subscribe widget""".split())
 SPREAD = 1.0  # lines, of the Gaussian that smooths the ratios
-MOST = 0.9  # share of the selected text that the chosen region holds
+SENTENCE = re.compile(r"""[.?!…。！？؟।]["'”’»)\]]*$""")
 
 
 class _Lines(HTMLParser):
@@ -40,12 +40,15 @@ class _Lines(HTMLParser):
         self.lines: list[tuple[str, int, int]] = []  # text, tags, region
         self.text: list[str] = []
         self.tags = 0
+        self.linked = False
+        self.prose: list[bool] = []  # of each line: a sentence ends it, and no link starts in it
 
     def flush(self) -> None:
         text = " ".join("".join(self.text).split())
         if text:
             self.lines.append((text, self.tags, self.open[-1][2] if self.open else 0))
-        self.text, self.tags = [], 0
+            self.prose.append(not self.linked and bool(SENTENCE.search(text)))
+        self.text, self.tags, self.linked = [], 0, False
 
     def close_to(self, at: int) -> None:
         del self.open[at:]
@@ -61,6 +64,7 @@ class _Lines(HTMLParser):
                     if self.open[at][0] in REGIONS or self.open[at][0] in ("ul", "ol"):
                         break
         self.tags += 1
+        self.linked |= tag == "a"
         if tag in VOID:
             return
         _, clutter, region = self.open[-1] if self.open else ("", False, 0)
@@ -92,9 +96,10 @@ def main_text(html: str) -> str:
 
     Each line's ratio of characters to tags is smoothed over its neighbours.
     Lines above the mean less one standard deviation, or half the mean, are
-    taken for content, and the smallest region of the page that holds nearly
-    all of them gives the text. Inside it nothing is dropped but clutter:
-    menus, adverts, forms, scripts, comments.
+    taken for content, and so are sentences without links, however short: a lead
+    or an ending may stand in an element of its own. The smallest region of the
+    page that holds all of them gives the text. Inside it nothing is dropped but
+    clutter: menus, adverts, forms, scripts, comments.
     """
     parser = _Lines()
     parser.feed(html)
@@ -108,13 +113,14 @@ def main_text(html: str) -> str:
     kernel = np.exp(-0.5 * (np.arange(-reach, reach + 1) / SPREAD) ** 2)
     smooth = np.convolve(np.pad(ratio, reach, mode="edge"), kernel / kernel.sum(), "valid")
     chosen = smooth >= min(smooth.mean() / 2, max(smooth.mean() - smooth.std(), 0))
+    chosen |= np.array(parser.prose)
     held = np.zeros(len(regions))
     for (text, _, region), content in zip(lines, chosen):
         while content and region >= 0:
             held[region] += len(text)
             region = regions[region][1]
-    # Regions are numbered from the outside in, so the last one with enough text is the smallest.
-    best = int(np.flatnonzero(held >= MOST * held[0])[-1])
+    # Regions are numbered from the outside in, so the last one with all of it is the smallest.
+    best = int(np.flatnonzero(held == held[0])[-1])
     outer = best
     while outer > 0:  # an article is taken whole
         if regions[outer][0] in ("article", "main"):

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tempest.llm import repeats
 from tempest.llm.components import connected_components
 from tempest.llm.decontamination import find_benchmark_items, question_and_answer
-from tempest.llm.html_text import extract_text
+from tempest.llm.html_text import extract_text, main_text
 from tempest.llm.language import identify_language, learn_profiles
 from tempest.llm.mixing import mix_sources
 from tempest.llm.neardup import near_duplicates
@@ -202,6 +202,16 @@ def test_page_text(spark):
     assert got == {0: expected, 1: expected, 2: "", 3: "", 4: "cut &am"}
 
 
+@pytest.mark.parametrize("tag", ["div", "section", "td"])
+def test_an_article_in_unequal_parts_stays_whole(tag):
+    long = [f"Paragraph {i} of the story, " + "with many more words in it, " * 8 + "ends." for i in range(12)]
+    parts = [["A short lead."], long, ["It ends here."]]
+    body = "".join(f"<{tag}>" + "".join(f"<p>{p}</p>" for p in part) + f"</{tag}>" for part in parts)
+    menu = "<div><a href=/>Home</a><br><a href=/n>News</a></div>"
+    page = f"<body>{menu}<div id=story>{'<table><tr>' + body + '</table>' if tag == 'td' else body}</div><footer>Imprint.</footer>"
+    assert main_text(page) == "\n".join(p for part in parts for p in part)
+
+
 def test_benchmark_items_are_found(spark):
     rng = random.Random(9)
     items = [" ".join(sentence(rng, n)) + ". " + " ".join(sentence(rng, 9)) + "." for n in (12, 40, 90)]
