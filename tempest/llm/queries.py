@@ -13,6 +13,7 @@ from tempest.llm.neardup import near_duplicates
 from tempest.llm.personal_data import KINDS, find_personal_data, span_list
 from tempest.llm.quality import quality_verdicts
 from tempest.llm.repeats import remove_repeats
+from tempest.llm.token_alignment import align_tokenizers
 from tempest.llm.toxicity import fit_toxicity, score_toxicity
 from tempest.llm.urls import filter_urls
 from tempest.sources.tables import load_table
@@ -38,8 +39,7 @@ def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Toxicity of every document, learned from four fifths of the labelled ones."""
     documents = load_table(spark, tables_dir, "documents").select("doc_id", "text")
-    labels = load_table(spark, tables_dir, "labels").select("doc_id", "toxic")
-    model = fit_toxicity(documents.join(labels.where(fold(5) != 0), "doc_id"))
+    model = fit_toxicity(documents, load_table(spark, tables_dir, "labels").where(fold(5) != 0))
     scores = score_toxicity(documents, model)
     return scores.select("doc_id", (fold(5) == 0).alias("held_out"), "score", "predicted")
 
@@ -85,3 +85,8 @@ def text_quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words a training mix of one and a half corpora takes from every document."""
     return mix_sources(load_table(spark, tables_dir, "documents"), SOURCE_WEIGHTS)
+
+
+def token_alignments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers correspond in every document."""
+    return align_tokenizers(load_table(spark, tables_dir, "documents"))

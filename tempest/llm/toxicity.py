@@ -132,15 +132,17 @@ class ToxicityModel:
                 .withColumn("margin", vector_to_array("rawPrediction")[1]))
 
 
-def fit_toxicity(labelled: DataFrame, most_texts: int = 8000) -> ToxicityModel | None:
-    """Learn from doc_id, text and toxic (0 or 1); rows with a null are ignored.
-
-    At most about ``most_texts`` texts of each label are used. Features of one
-    half are taken with the lexicon of the other, so that trees see a lexicon as
-    it does on new texts. A quarter of the texts calibrates the trees' margin.
-    None if either label is missing.
+def fit_toxicity(documents: DataFrame, labels: DataFrame, most_texts: int = 8000) -> ToxicityModel | None:
+    """Learn from the texts of ``documents`` (doc_id, text) that ``labels`` marks (doc_id, toxic: 0 or 1).
+
+    Rows with a null are ignored. At most about ``most_texts`` texts of each label are
+    used. They are chosen by the labels alone, so only their ids meet the documents and
+    no other text leaves its task. Features of one half are taken with the lexicon of the
+    other, so that trees see a lexicon as it does on new texts. A quarter of the texts
+    calibrates the trees' margin. None if either label is missing.
     """
-    sample = bounded_sample(labelled.select("doc_id", "text", F.col("toxic").cast("int")).dropna(), "toxic", most_texts)
+    chosen = bounded_sample(labels.select("doc_id", F.col("toxic").cast("int")).dropna(), "toxic", most_texts)
+    sample = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").where(F.col("text").isNotNull())
     sample = stored(sample.withColumn("half", F.pmod(F.xxhash64("doc_id"), F.lit(2)).cast("int")), "toxicity-sample")
     if sample.select("toxic").distinct().count() < 2:
         return None

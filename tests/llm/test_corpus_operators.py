@@ -259,11 +259,12 @@ def test_toxicity_of_unseen_texts(spark):
             own[rng.randrange(60)] = rng.choice(insults) + rng.choice(["", "ish", "er"])
         rows.append((i, " ".join(own), int(i % 5 == 0)))
     documents = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
-    model = fit_toxicity(documents.where("doc_id < 800"))
+    labels = documents.select("doc_id", "toxic")
+    model = fit_toxicity(documents, labels.where("doc_id < 800"))
     got = score_toxicity(documents.where("doc_id >= 800").select("doc_id", "text"), model).join(documents, "doc_id")
     assert got.where("predicted = toxic").count() >= 0.95 * 400
     assert score_toxicity(spark.createDataFrame([(1, None)], "doc_id long, text string"), model).first()["score"] < 0.5
-    assert fit_toxicity(documents.where("toxic = 0")) is None
+    assert fit_toxicity(documents, labels.where("toxic = 0")) is None
 
 
 def test_empty_tables_give_empty_results(spark, empty):
