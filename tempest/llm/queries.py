@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from tempest.llm.decontamination import find_benchmark_items, question_and_answer
 from tempest.llm.html_text import extract_text
+from tempest.llm.jaccard_join import jaccard_groups
 from tempest.llm.language import fold, identify_language, learn_profiles
+from tempest.llm.lexical_search import search
 from tempest.llm.mixing import mix_sources
 from tempest.llm.neardup import near_duplicates
 from tempest.llm.personal_data import KINDS, find_personal_data, span_list
@@ -87,6 +89,16 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mix_sources(load_table(spark, tables_dir, "documents"), SOURCE_WEIGHTS)
 
 
+def shared_shingle_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that share nine tenths of their three-word shingles."""
+    return jaccard_groups(load_table(spark, tables_dir, "documents"), shingle_words=3, percent=90)
+
+
+def ranked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that fit each benchmark item best."""
+    return search(load_table(spark, tables_dir, "documents"), load_table(spark, tables_dir, "benchmark"))
+
+
 def token_alignments(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How the tokens of two tokenizers correspond in every document."""
     return align_tokenizers(load_table(spark, tables_dir, "documents"))
