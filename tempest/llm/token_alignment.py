@@ -11,6 +11,7 @@ import hashlib
 import os
 import re
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 from itertools import chain
 from pathlib import Path
 
@@ -28,7 +29,7 @@ from tempest.llm.storage import stored
 SPACE = "▁"  # stands for a space in SentencePiece's pieces
 CUT = re.compile(r"(?<=[^ ]) (?=\w)")
 BYTE_PIECE = re.compile(r"<0x([0-9A-F]{2})>")
-PARTS_KEPT = 500_000  # aligned parts that a task remembers before it starts anew
+KEPT = 16_000_000  # characters of aligned parts, and 32 for each part, that a Python worker remembers before it starts anew
 BLOCK_CHARS = 4_000_000  # text whose token pairs are looked up together
 ALIGNED = ("doc_id long, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, "
            "block long, pairs binary, repeats binary")
@@ -47,7 +48,7 @@ def token_ends(spans: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """Where each token ends, in bytes, given the tokenizer's own spans and the length of each token's bytes.
 
     A span that fits its token is taken as it is. Tokens that share one character
-    all have that character's span; they are cut by the length of their bytes.
+    all have that character's span; they are cut by the length of their decoded bytes.
     """
     return np.where(spans[:, 1] - spans[:, 0] == sizes, spans[:, 1], np.cumsum(sizes))
 
@@ -74,6 +75,7 @@ class PartAligner(dict):
 
     def forget(self) -> None:
         self.clear()
+        self.kept = 0
         self.sizes = np.zeros((0, 5), np.int64)  # tokens A, tokens B, groups, links, and 1 if it can't be encoded
         self.groups: list[str] = []
         self.links = np.zeros(0, np.int64)
@@ -82,13 +84,16 @@ class PartAligner(dict):
     def split(self, text: str) -> list[str]:
         return self.cut.split(text) if self.cut else [text]
 
-    def learn(self, parts: list[str]) -> None:
-        """Encode new parts with both tokenizers, with a space before each, and align their tokens."""
+    def learn(self, parts: list[str], spans: bool) -> None:
+        """Encode new parts with both tokenizers, with a space before each, and align their tokens.
+
+        Parts of ASCII characters do without ``spans``: there each character is one byte.
+        """
         texts = [f" {part}" for part in parts]
         data = [text.encode() for text in texts]
         found_a = self.a.encode_batch(texts, add_special_tokens=False)
-        found_b = self.b.encode(parts, return_type="offset_mapping", num_threads=1)
-        ids_a, ids_b = [e.ids for e in found_a], [e["ids"] for e in found_b]
+        found_b = self.b.encode(parts, return_type="offset_mapping" if spans else int, num_threads=1)
+        ids_a, ids_b = [e.ids for e in found_a], [e["ids"] for e in found_b] if spans else found_b
         right = [b"".join(map(self.bytes_a.__getitem__, a)) == own == b"".join(map(self.bytes_b.__getitem__, b))
                  for a, b, own in zip(ids_a, ids_b, data)]
         sizes = np.zeros((len(parts), 5), np.int64)
@@ -100,17 +105,19 @@ class PartAligner(dict):
             places = np.append(np.flatnonzero(line & 0xC0 != 0x80), len(line))  # where each character begins
             begins = np.cumsum([0, *(len(texts[k]) for k in rows)])
 
-            def flat(ids: list, spans: list, first: int, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+            def flat(ids: list, offsets: list | None, first: int, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
                 counts = np.array([len(ids[k]) for k in rows])
                 tokens = np.fromiter(chain.from_iterable(ids[k] for k in rows), np.int64, counts.sum())
-                own = np.fromiter(chain.from_iterable(chain.from_iterable(spans[k] for k in rows)), np.int64, 2 * len(tokens)).reshape(-1, 2)
+                if offsets is None:
+                    return counts, tokens, np.cumsum(lengths[tokens])
+                own = np.fromiter(chain.from_iterable(chain.from_iterable(offsets[k] for k in rows)), np.int64, 2 * len(tokens)).reshape(-1, 2)
                 own = own + np.repeat(begins[:-1], counts)[:, None] + first
                 if first:  # the model puts the first space there itself
                     own[np.cumsum(counts) - counts, 0] -= first
                 return counts, tokens, token_ends(places[own], lengths[tokens])
 
-            n_a, a, ends_a = flat(ids_a, [e.offsets for e in found_a], 0, self.lengths_a)
-            n_b, b, ends_b = flat(ids_b, [e["offsets"] for e in found_b], 1, self.lengths_b)
+            n_a, a, ends_a = flat(ids_a, [e.offsets for e in found_a] if spans else None, 0, self.lengths_a)
+            n_b, b, ends_b = flat(ids_b, [e["offsets"] for e in found_b] if spans else None, 1, self.lengths_b)
             part_ends = places[begins[1:]]
             common = np.intersect1d(ends_a, ends_b, assume_unique=True)
             # Between two neighbouring ends, of either kind, lies one token of each: a link.
@@ -133,19 +140,28 @@ class PartAligner(dict):
                 at += n
         for part in parts:
             self[part] = len(self)
+            self.kept += len(part) + 32
         self.sizes = np.concatenate([self.sizes, sizes])
         self.groups += groups
         self.link_at = np.append(self.link_at, self.link_at[-1] + np.cumsum(sizes[:, 3]))
 
 
+@lru_cache(maxsize=1)
+def _aligner(byte_bpe: bytes, piece_model: bytes) -> PartAligner:
+    """One for all tasks of a Python worker, which so share what they learn."""
+    return PartAligner(byte_bpe, piece_model)
+
+
 def _align_texts(parts: PartAligner, texts: list[str]) -> Iterator[tuple]:
     """For every text: tokens A and B, groups, links, hash, distinct pairs and how often each occurs."""
     cut = [parts.split(text) for text in texts]
-    if len(parts) > PARTS_KEPT:
+    if parts.kept > KEPT:
         parts.forget()
-    new = list(dict.fromkeys(p for own in cut for p in own if p not in parts))
-    if new:
-        parts.learn(new)
+    new = set(chain.from_iterable(cut)).difference(parts)
+    for spans in (False, True):
+        own = [p for p in new if p.isascii() != spans]
+        if own:
+            parts.learn(own, spans)
     lengths = np.array([len(own) for own in cut])
     numbers = np.fromiter(map(parts.__getitem__, chain.from_iterable(cut)), np.int64, lengths.sum())
     starts = np.cumsum(lengths) - lengths
@@ -168,7 +184,7 @@ def _align_texts(parts: PartAligner, texts: list[str]) -> Iterator[tuple]:
 def _align(byte_bpe, piece_model) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        parts = PartAligner(byte_bpe.value, piece_model.value)
+        parts = _aligner(byte_bpe.value, piece_model.value)
         block = TaskContext.get().partitionId() << 32
         for batch in batches:
             sizes = np.cumsum(pc.fill_null(pc.utf8_length(batch.column("text")), 0).to_numpy())
