@@ -67,6 +67,18 @@ def _preferred_value(element: str) -> Column:
     return F.when(has_value, converted_value(F.lit(element), value))
 
 
+def pivot_located_days(obs: DataFrame) -> DataFrame:
+    """:func:`pivot_station_days` of readings that carry their station's coordinates, as ingested ones do.
+
+    A reading stands once for every listing of its station, so one aggregate gives all its series.
+    """
+    return (
+        obs.filter(F.col("station_id").isNotNull() & F.col("date").isNotNull())
+        .groupBy("station_id", "date", "latitude", "longitude")
+        .agg(*[_preferred_value(el).alias(name) for name, el in MEASURES])
+    )
+
+
 def pivot_station_days(obs: DataFrame, stations: DataFrame) -> DataFrame:
     """One row per (station_id, date, latitude, longitude) with tmax, tmin and prcp.
 

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tempest.operators import cleaning, geography, profiling
+from tempest.operators import cleaning, climate, geography, profiling
 from tempest.operators.joins import bounded_broadcast
 from tempest.plans import inputs
 
@@ -115,6 +115,16 @@ def station_coverage(spark: SparkSession, root: str) -> DataFrame:
     return profiling.station_coverage(inputs.typed_observations(spark, root))
 
 
+def element_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Reporting span and coverage of every element at every station."""
+    return profiling.element_coverage(inputs.typed_observations(spark, root))
+
+
+def annual_climate_extremes(spark: SparkSession, root: str) -> DataFrame:
+    """Hottest, coldest, wettest and driest of every station and year."""
+    return climate.annual_climate_extremes(inputs.typed_observations(spark, root))
+
+
 def coverage_summary(spark: SparkSession, root: str) -> DataFrame:
     """Mean, minimum and maximum station coverage, each station weighing the same."""
     return profiling.coverage_summary(profiling.station_coverage(inputs.typed_observations(spark, root)))
