@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tempest.functions import class_name, region_of
 from tempest.operators.features import SERIES
+from tempest.operators.running import with_running_sums
 
 # Dataset-wide percentile that defines each event: (threshold, feature column, percentile).
 THRESHOLD_SPECS = (
@@ -39,12 +40,27 @@ def event_thresholds(features: DataFrame, drought_basis: str = "sum") -> DataFra
     The drought threshold is the 10th percentile of the 30-row rain sum by
     default; ``drought_basis='daily'`` takes it from daily rain instead.
 
-    Spark's exact ``percentile`` keeps a count per distinct value and merges
-    those maps across tasks, so its memory follows the number of distinct
-    values -- bounded here by the 0.1 mm / 0.1 deg resolution of the data --
-    rather than the number of rows.
+    Values are counted inside each task, sorted into even ranges and summed up. A percentile is then
+    read from the one or two values at its position, so no task holds all distinct values, of which
+    rolling sums have many. A column without values gives NULL.
     """
-    return features.agg(*[F.percentile(F.col(col), p).alias(name) for name, col, p in _specs(drought_basis)])
+    specs = _specs(drought_basis)
+    columns = list(dict.fromkeys(col for _, col, _ in specs))
+    values = features.select(F.inline(F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).cast("double").alias("value")) for c in columns])))
+    counts = values.where("value IS NOT NULL").groupBy("column", "value").agg(F.count(F.lit(1)).alias("n"))
+    summed = with_running_sums(counts, "column", F.col("value"), {"upto": "n"})
+
+    def percentile(column: str, p: float) -> Column:
+        place = (F.col("upto_total") - 1) * F.lit(p)
+
+        def at(position: Column) -> Column:
+            return F.max(F.when((F.col("column") == column) & (F.col("upto") > position) & (F.col("upto") - F.col("n") <= position), F.col("value")))
+
+        low, high = at(F.floor(place)), at(F.ceil(place))
+        share = F.max(F.when(F.col("column") == column, place - F.floor(place)))
+        return F.when(low == high, low).otherwise((1 - share) * low + share * high)
+
+    return summed.agg(*[percentile(col, p).alias(name) for name, col, p in specs])
 
 
 def event_thresholds_approx(features: DataFrame, accuracy: int = 10_000, drought_basis: str = "sum") -> DataFrame:

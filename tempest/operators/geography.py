@@ -132,8 +132,7 @@ def country_profiles(obs: DataFrame, stations: DataFrame, names: DataFrame, n: i
     top = _ranked_top_codes(country_activity(obs), n)
     listed = stations.groupBy(country_code("station_id").alias("country_code")).agg(
         F.count_distinct("station_id").cast("bigint").alias("listed_stations"))
-    prof = with_country_name(top, names).join(F.broadcast(listed.join(top.select("country_code"), "country_code", "left_semi")),
-                                             "country_code", "left")
+    prof = with_country_name(top, names).join(listed, "country_code", "left")
     return prof.select(
         "rank", "country_code", "country_name",
         F.coalesce(F.col("listed_stations"), F.lit(0)).cast("bigint").alias("station_count"),
@@ -142,18 +141,20 @@ def country_profiles(obs: DataFrame, stations: DataFrame, names: DataFrame, n: i
 
 
 def top_elements_per_country(obs: DataFrame, n: int = 5, k: int = 5) -> DataFrame:
-    """The k most reported elements in each of the n countries with most readings."""
+    """The k most reported elements in each of the n countries with most readings.
+
+    The readings are scanned once. Both rankings are windows over one row per country and element.
+    """
     per_station_element = obs.groupBy("station_id", "element").agg(F.count(F.lit(1)).alias("n_rows"))
-    per_code_element = per_station_element.groupBy(
-        country_code("station_id").alias("country_code"), "element").agg(F.sum("n_rows").alias("observation_count"))
-    activity = per_code_element.groupBy("country_code").agg(F.sum("observation_count").alias("observation_count"))
-    top = _ranked_top_codes(activity, n).select("country_code", F.col("rank").alias("country_rank"))
-    w = Window.partitionBy("country_code").orderBy(F.col("observation_count").desc(), F.col("element").asc())
+    counts = per_station_element.groupBy(country_code("station_id").alias("country_code"), "element").agg(
+        F.sum("n_rows").cast("bigint").alias("observation_count")).filter(F.col("country_code").isNotNull())
+    country = Window.partitionBy("country_code")
+    elements = country.orderBy(F.col("observation_count").desc(), F.col("element").asc())
     return (
-        per_code_element.join(F.broadcast(top), "country_code")
-        .withColumn("element_rank", F.row_number().over(w).cast("int"))
+        counts.withColumns({"readings": F.sum("observation_count").over(country), "element_rank": F.row_number().over(elements)})
         .filter(F.col("element_rank") <= k)
-        .select("country_code", "country_rank", "element", "element_rank",
-                F.col("observation_count").cast("bigint").alias("observation_count"))
+        .withColumn("country_rank", F.dense_rank().over(Window.orderBy(F.col("readings").desc(), F.col("country_code").asc())))
+        .filter(F.col("country_rank") <= n)
+        .select("country_code", "country_rank", "element", "element_rank", "observation_count")
         .orderBy("country_rank", "element_rank")
     )

@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 from tempest.operators import evaluation, events, features, models, sampling
 from tempest.operators.features import FEATURE_NAMES
 from tempest.plans import inputs
+from tempest.plans.events import label_station_days
 from tempest.session import materialize, work_dir
-from tempest.sources import load_table, write_json, write_table, write_training_sets
+from tempest.sources import table_path, write_json, write_table, write_training_sets
 
 KEY = ("station_id", "date", "latitude", "longitude")
 TEST_SHARE = 0.2
@@ -29,10 +30,13 @@ _FORESTS: dict[tuple, tuple[str, models.ModelBundle]] = {}
 
 
 def _tables_now(spark: SparkSession, root: str) -> tuple:
-    """Names this session and the present state of the tables that training reads: changed files give another value."""
-    files = F.xxhash64("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
-    state = [load_table(spark, root, name).select(files.alias("file")).distinct().agg(
-        F.count("file"), F.bit_xor("file")).first() for name in ("observations", "station_lines")]
+    """Names this session and the present state of the tables that training reads: changed files give another value.
+
+    Only the tables' files are listed; none is opened.
+    """
+    state = [spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(table_path(root, name))
+             .select(F.xxhash64("path", "length", "modificationTime").alias("file")).agg(F.count("file"), F.bit_xor("file")).first()
+             for name in ("observations", "station_lines")]
     return (spark.sparkContext.applicationId, root, *map(tuple, state))
 
 
@@ -60,8 +64,11 @@ def split_train_test(spark: SparkSession, root: str) -> DataFrame:
 
 
 def class_weights(spark: SparkSession, root: str) -> DataFrame:
-    """Balanced class weights N / (K * n_class) of the complete labelled station-days."""
-    return sampling.class_weights(split_days(spark, root))
+    """Balanced class weights N / (K * n_class) of the complete labelled station-days.
+
+    Counting classes needs labels only, so neither the other features nor the split are built.
+    """
+    return sampling.class_weights(label_station_days(spark, root).where("tmax IS NOT NULL AND tmin IS NOT NULL AND prcp IS NOT NULL"))
 
 
 def _train(spark, root):

@@ -82,3 +82,23 @@ def test_history_is_scored_with_a_saved_model(spark, sf001, scratch):
     scored = scoring.score_station_days(spark, sf001, model, os.path.join(scratch, "scored"))
     assert scored.where("label = prediction").count() >= 0.9 * scored.count() > 0
     assert scored.select("model_version").distinct().count() == 1
+
+
+def test_stream_keeps_its_model_across_restarts(spark, sf0001, scratch):
+    first = scoring.score_request_stream(spark, sf0001, scratch).select("model_version").distinct().collect()
+    training._FORESTS.clear()  # as in a new process
+    again = scoring.score_request_stream(spark, sf0001, scratch)
+    assert again.select("model_version").distinct().collect() == first and len(first) == 1
+    assert not training._FORESTS, "a restart trains nothing"
+
+
+def test_changed_tables_are_noticed(spark, scratch):
+    def write(name: str, rows: int) -> None:
+        spark.range(rows).write.mode("overwrite").parquet(f"{scratch}/{name}.parquet")
+
+    write("observations", 5)
+    write("station_lines", 5)
+    before = training._tables_now(spark, scratch)
+    assert training._tables_now(spark, scratch) == before
+    write("station_lines", 6)
+    assert training._tables_now(spark, scratch) != before

@@ -40,3 +40,9 @@ def test_station_join_sees_aggregated_readings(spark, sf0001, capsys):
 def test_scan_prunes_columns(spark, sf0001, capsys):
     text = plan_text(profiling.element_distribution(spark, sf0001), capsys)
     assert "ReadSchema: struct<element:string>" in text
+
+
+@pytest.mark.parametrize("job", [profiling.country_profiles, profiling.top_elements_per_country])
+def test_country_rankings_scan_the_readings_once(spark, sf0001, capsys, job):
+    text = plan_text(job(spark, sf0001), capsys)
+    assert len(re.findall(r"FileScan parquet [^\n]*observations", text)) == 1
