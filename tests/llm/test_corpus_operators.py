@@ -7,6 +7,7 @@ import hashlib
 import itertools
 import random
 import re
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -212,6 +213,29 @@ def test_an_article_in_unequal_parts_stays_whole(tag):
     assert main_text(page) == "\n".join(p for part in parts for p in part)
 
 
+PROSE = "<p>The first paragraph of a story with a good many words in it.</p><p>And another one, which ends it.</p>"
+STORY = "The first paragraph of a story with a good many words in it.\nAnd another one, which ends it."
+
+
+@pytest.mark.parametrize(("page", "text"), [
+    (f"<article><header class='entry-header'><h1>The title</h1></header>{PROSE}</article>", f"The title\n{STORY}"),
+    (f"<article><h2 id='share-prices'>Share prices</h2>{PROSE}<div class='related-posts'><a href=/1>One</a> <a href=/2>Two</a></div>"
+     f"<div class='share'>Tell your friends</div></article>", f"Share prices\n{STORY}"),
+    (f"<body><ul><li><a href=/>Home</a></ul><div class=note>This site stores data about you.</div><article>{PROSE}</article></body>", STORY),
+    ("<body><div><a href=/>Home</a> | <a href=/n>News</a></div></body>", ""),
+    (f"<body><div><a href=/>Home</a><br><a href=/n>News</a><br><a href=/s>Sport</a></div><div><div>{PROSE}</div></div></body>", STORY),
+    (f"<main><article>{PROSE}</article></main>", STORY),
+])
+def test_what_belongs_to_an_article(page, text):
+    assert main_text(page) == text
+
+
+def test_unclosed_tags_take_time_in_proportion():
+    started = time.process_time()
+    text = main_text("<article>" + "<i><p>A word.</b>" * 20_000)
+    assert text.count("\n") == 19_999 and time.process_time() - started < 5
+
+
 def test_benchmark_items_are_found(spark):
     rng = random.Random(9)
     items = [" ".join(sentence(rng, n)) + ". " + " ".join(sentence(rng, 9)) + "." for n in (12, 40, 90)]
