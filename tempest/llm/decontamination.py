@@ -17,8 +17,8 @@ UNIT = 32  # words of an item that are indexed together
 PASSAGE = 2 * UNIT  # words of a query; passages start every UNIT words, so one holds any whole unit
 RETRIEVE = 0.7  # share of a unit's own score that a passage must reach
 REST = 0.45  # most that a unit's words may weigh that aren't essential
-SHINGLE = 5
-QUESTION, ANSWER = 0.6, 0.5  # shares of their shingles that a document must hold
+SHINGLE = 2  # pairs of words: most of them survive when one word in ten is changed
+QUESTION, ANSWER = 0.6, 0.5  # shares of their shingles that a document must hold where the item was retrieved
 NEAR = 5  # most words between a part too short for a shingle and the rest of its item
 SHARD_CHARS = 32_000_000  # text of the items indexed at a time: bounds what each task receives
 K1, B = 1.2, 0.75
@@ -52,7 +52,7 @@ class Index:
         return self.unit_weights[own][np.isin(self.unit_words[own], passage)].sum()
 
     def overlaps(self, item: int, document: dict[int, np.ndarray]) -> list[float | None]:
-        """Shares of an item's question and answer that a document holds, given its runs of 1 to SHINGLE words.
+        """Shares of an item's question and answer that a passage holds, given its runs of 1 to SHINGLE words.
 
         A part too short for a shingle counts as one run, which must stand near
         the other part: a word or two alone are in many texts. One changed word can
@@ -151,21 +151,23 @@ def _search(index: Index) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Re
                 keys, inverse = np.unique(keys, return_inverse=True)
                 unit = keys % len(index.rest)
                 likely = np.bincount(inverse, weights, len(keys)) >= RETRIEVE - index.rest[unit] - 1e-9
-                found = set()
+                found: dict[tuple[int, int], list[int]] = {}  # where each item was retrieved in each text
                 for key, own in zip(keys[likely] // len(index.rest), unit[likely]):
                     text, place = divmod(int(key), len(words) // UNIT + 2)
                     low = begin[text] + place * UNIT
                     passage = words[low:min(low + PASSAGE, np.searchsorted(texts, text, "right"))]
-                    if (text, index.items[own]) not in found and index.score(own, passage) >= RETRIEVE:
-                        found.add((text, index.items[own]))
+                    if index.score(own, passage) >= RETRIEVE:
+                        found.setdefault((text, int(index.items[own])), []).append(int(low))
                 rows = []
-                for text in sorted({text for text, _ in found}):
-                    own = slice(*np.searchsorted(texts, [text, text + 1]))
-                    document = {n: _runs(words[own], n) for n in range(1, SHINGLE + 1)}
-                    for item in sorted(i for t, i in found if t == text):
-                        question, answer = index.overlaps(item, document)
+                for (text, item), places in sorted(found.items()):
+                    begin, stop = np.searchsorted(texts, [text, text + 1])
+                    reach = PASSAGE + int(index.item_at[item + 1] - index.item_at[item])
+                    for low in places:
+                        around = words[max(begin, low - reach):min(stop, low + PASSAGE + reach)]
+                        question, answer = index.overlaps(item, {n: _runs(around, n) for n in range(1, SHINGLE + 1)})
                         if (question is None or question >= QUESTION) and (answer is None or answer >= ANSWER):
                             rows.append((batch.column("doc_id")[first + int(text)].as_py(), index.item_ids[item], question, answer))
+                            break
                 if rows:
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int64(), pa.float64(), pa.float64()))],
@@ -179,8 +181,8 @@ def find_benchmark_items(documents: DataFrame, items: DataFrame) -> DataFrame:
     ``items`` has item_id, question and answer. Every passage of every text
     queries a BM25 index of the items. As in WAND, upper bounds rule out nearly
     every passage: one that lacks a unit's rarest words can't reach RETRIEVE. The
-    rest is scored in full. A retrieved item counts if the document holds at least
-    QUESTION of the question's SHINGLE-word shingles and ANSWER of the answer's;
+    rest is scored in full. A retrieved item counts if the text around that passage holds at
+    least QUESTION of the question's pairs of neighbouring words and ANSWER of the answer's;
     :meth:`Index.overlaps` says how parts of few words are held.
     An overlap is null where the item lacks that part. Items are indexed in shards
     of bounded text, with one pass over the documents for each. Null and empty

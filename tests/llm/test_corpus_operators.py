@@ -249,6 +249,22 @@ def test_benchmark_items_are_found(spark):
     assert find_benchmark_items(documents, question_and_answer(table.limit(0))).count() == 0
 
 
+def test_edited_items_are_found_and_others_left_alone(spark):
+    rng = random.Random(12)
+    items = [(n, " ".join(sentence(rng, 31)) + ".", " ".join(sentence(rng, 9)) + ".") for n in range(100)]
+    texts = []
+    for _, question, answer in items:
+        own = f"{question} {answer}".split()
+        for place in rng.sample(range(40), 4):
+            own[place] = f"w{rng.randrange(3000)}"
+        texts.append(" ".join([*sentence(rng, 50), *own, *sentence(rng, 30)]))
+    # The same words in another order are no copy.
+    texts += [" ".join(rng.sample(own := f"{q} {a}".split(), len(own))) for _, q, a in items] + [" ".join(sentence(rng, 20_000))]
+    found = find_benchmark_items(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"),
+                                 spark.createDataFrame(items, "item_id long, question string, answer string")).collect()
+    assert all(r["doc_id"] == r["item_id"] for r in found) and len(found) >= 90
+
+
 def test_short_questions_and_answers_are_found(spark):
     rng = random.Random(10)
     filler = lambda n: " ".join(sentence(rng, n))
