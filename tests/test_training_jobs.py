@@ -7,6 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from tempest.operators import evaluation
 from tempest.plans import scoring, training
 
 
@@ -52,3 +53,15 @@ def test_scored_requests_are_consistent(spark, sf001, trained):
     for r in scored:
         by_body.setdefault(r.request_id, set()).add((r.predicted_event, r.confidence))
     assert all(len(v) == 1 for v in by_body.values())
+
+
+def test_boosted_trees_reach_their_quality_after_twenty_rounds(spark, sf001):
+    scored = training.fit_boosted_trees(spark, sf001, rounds=20)
+    metrics = evaluation.classification_metrics(scored).first()
+    assert metrics.accuracy >= 0.90 and metrics.f1 >= 0.90
+    assert scored.count() == training.split_days(spark, sf001).where("is_test").count()
+
+
+def test_cross_validated_folds_reach_their_quality(spark, sf001):
+    folds = training.cross_validate(spark, sf001).collect()
+    assert [r.fold for r in folds] == [1, 2, 3, 4, 5] and min(r.weighted_f1 for r in folds) >= 0.85
