@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tempest.llm.components import connected_components
+from tempest.llm.idfilter import perhaps_among
+from tempest.llm.packing import pack_texts, unpack_texts
 from tempest.llm.storage import stored
 from tempest.llm.wordhash import distinct, mix, shingle_hashes, text_batches, word_hashes
 
@@ -150,7 +152,7 @@ def _link(words: int, percent: int) -> Callable[[pa.Table], pa.Table]:
     def run(table: pa.Table) -> pa.Table:
         ids = table.column("doc_id").to_numpy()
         guest = table.column("guest").to_numpy()
-        group = _Group(table.column("text").combine_chunks(), words, percent)
+        group = _Group(pa.array(unpack_texts(table), pa.large_binary()), words, percent)
         label = np.unique(table.column("component").to_numpy(), return_inverse=True)[1]
         open_ = guest.copy() if guest.any() else np.ones(len(ids), bool)
         largest = -1 if guest.any() else np.bincount(label).argmax()
@@ -200,12 +202,13 @@ def jaccard_groups(documents: DataFrame, shingle_words: int = 5, percent: int =
     sizes = sets.groupBy("group").agg(F.count(F.lit(1)).alias("members"), F.ceil(F.sum("n_shingles") / block_shingles).alias("blocks"))
     members = sets.join(sizes.where("members > 1"), "group").select(
         "group", "doc_id", "blocks", F.pmod(F.xxhash64("doc_id"), "blocks").alias("block"))
-    members = stored(named.join(members, "doc_id"), "group-members")
+    texts = pack_texts(perhaps_among(named, members.select(F.col("doc_id").alias("node"))))
+    members = stored(texts.join(members, "doc_id"), "group-members")
 
     def connect(rows: DataFrame) -> DataFrame:
         return stored(rows.groupBy("group", "block").applyInArrow(_link(shingle_words, percent), "a long, b long"), "set-links")
 
-    links = connect(members.select("group", "block", "doc_id", "text", F.lit(False).alias("guest"), F.col("doc_id").alias("component")))
+    links = connect(members.select("group", "block", "doc_id", "n_bytes", "packed", F.lit(False).alias("guest"), F.col("doc_id").alias("component")))
     large = members.where("blocks > 1")
     if not large.isEmpty():
         for everyone in (False, True):
@@ -221,9 +224,9 @@ def jaccard_groups(documents: DataFrame, shingle_words: int = 5, percent: int =
                     F.max_by("doc_id", F.struct(F.coalesce("count", F.lit(0)), "doc_id")).alias("doc_id"))
                 guests = known.join(centre, ["group", "block", "doc_id"], "left_semi").select(known.columns)
             visits = guests.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))).where(
-                "other != block").select("group", F.col("other").alias("block"), "doc_id", "text", F.lit(True).alias("guest"), "component")
+                "other != block").select("group", F.col("other").alias("block"), "doc_id", "n_bytes", "packed", F.lit(True).alias("guest"), "component")
             links = links.union(connect(visits.union(known.select(
-                "group", "block", "doc_id", "text", F.lit(False).alias("guest"), "component"))))
+                "group", "block", "doc_id", "n_bytes", "packed", F.lit(False).alias("guest"), "component"))))
 
     found = connected_components(links)
     labels = sets.join(found, sets["doc_id"] == found["node"], "left").select(*same, F.coalesce("component", "doc_id").alias("component_id"))

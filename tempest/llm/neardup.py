@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tempest.llm.components import connected_components
+from tempest.llm.idfilter import perhaps_among
 from tempest.llm.packing import pack_texts, unpack_texts
 from tempest.llm.storage import stored
 from tempest.llm.wordhash import distinct, mix, shingle_hashes, text_batches, word_hashes
@@ -25,7 +26,6 @@ _FACTORS = np.random.default_rng(5).integers(1, 2**32, POSTED + COUNTED, dtype=n
 SHORT_LIST = 8  # posting lists up to this length are compared all at once
 BLOCK = 64  # texts compared at a time, at least
 BLOCK_LIMIT = 4096  # and at most, whatever a group's size
-ID_WORDS = 1 << 17  # rows of the bit map that sorts out texts without candidates
 
 
 def _sketches(shingle_words: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -178,24 +178,6 @@ def _in_blocks(rows: DataFrame, group: str, block: Column, *columns: str) -> Dat
     return rows.select(part.alias("part"), *columns).repartition("part").sortWithinPartitions("part")
 
 
-def _perhaps_among(documents: DataFrame, ids: DataFrame) -> DataFrame:
-    """Documents whose doc_id is in ``ids`` (column node), and a few more; their texts aren't shuffled.
-
-    Every id sets a bit in one of ID_WORDS numbers, so what is broadcast has a
-    fixed bound. With very many ids more of the others pass.
-    """
-    def place(name: str) -> tuple[Column, Column]:
-        h = F.xxhash64(name)
-        return h.bitwiseAND(F.lit(ID_WORDS - 1)), F.shiftrightunsigned(h, 58).cast("int")
-
-    word, bit = place("node")
-    bits = ids.select(word.alias("word"), F.expr("1L").alias("one"), bit.alias("bit")).groupBy("word").agg(
-        F.bit_or(F.call_function("shiftleft", "one", "bit")).alias("bits"))
-    word, bit = place("doc_id")
-    return documents.join(F.broadcast(bits), word == F.col("word")).where(
-        F.getbit("bits", bit) == 1).select(documents.columns)
-
-
 def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """The near-duplicate group of every document: (doc_id, n_shingles, component_id, kept).
 
@@ -233,7 +215,7 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
     groups = connected_components(candidates)
 
     sizes = groups.groupBy("component").agg(F.count(F.lit(1)).alias("members"))
-    members = pack_texts(_perhaps_among(documents, groups)).join(groups.join(sizes, "component").withColumnRenamed("node", "doc_id"), "doc_id")
+    members = pack_texts(perhaps_among(documents, groups)).join(groups.join(sizes, "component").withColumnRenamed("node", "doc_id"), "doc_id")
     block = F.least(F.lit(BLOCK_LIMIT), F.greatest(F.lit(BLOCK), F.col("members") / 32))
     links = _in_blocks(members, "component", block, "doc_id", "n_bytes", "packed").mapInArrow(
         _match_sets(shingle_words, percent), "a long, b long")
