@@ -48,3 +48,36 @@ def annual_climate_extremes(obs: DataFrame) -> DataFrame:
         F.max("rain_5").alias("max_5day_rain"), if_rain(F.sum(F.when(F.col("wet"), F.col("total"))), 0.0).alias("wet_day_rain"),
         if_rain(F.max(F.when(~F.col("wet"), F.col("days"))), 0).alias("longest_dry_spell"),
         if_rain(F.max(F.when(F.col("wet"), F.col("days"))), 0).alias("longest_wet_spell"))
+
+
+def station_warming_trends(obs: DataFrame, least_days: int = 20) -> DataFrame:
+    """How fast each station's TMAX and TMIN rise or fall, and how sure that is.
+
+    Takes typed readings, without those that failed a quality check and implausible temperatures; the lowest
+    value counts where a station, date and element repeat. Monthly means of at least ``least_days`` dates are
+    compared with those of the same calendar month in other years. ``trend_per_decade`` is the median change
+    over all such pairs (the seasonal Theil-Sen slope), ``z_score`` the seasonal Kendall test of it.
+
+    Readings shrink to monthly means first. A group then holds one mean per year and calendar month.
+    """
+    key = ("station_id", "element")
+    days = (obs.where(F.col("quality_passed") & F.col("station_id").isNotNull() & F.col("date").isNotNull()
+                      & F.col("element").isin("TMAX", "TMIN") & F.col("value_converted").between(*TEMPERATURE_RANGE))
+            .groupBy(*key, F.col("date").alias("date")).agg(F.min("value_converted").alias("value")))
+    # Means are kept as whole millionths, so that equal ones are equal and halves round alike everywhere.
+    means = (days.groupBy(*key, F.year("date").alias("year"), F.month("date").alias("month"))
+             .agg(F.count(F.lit(1)).alias("days"), F.round(F.avg("value") * 1e6).cast("long").alias("mean"))
+             .where(F.col("days") >= least_days))
+    years = means.groupBy(*key, "month").agg(F.collect_list(F.struct("year", "mean")).alias("years"))
+    change = lambda a, b: 10.0 * (b["mean"] - a["mean"]) / (b["year"] - a["year"])
+    changes = F.flatten(F.transform("years", lambda a: F.transform(
+        F.filter("years", lambda b: b["year"] > a["year"]), lambda b: change(a, b))))
+    n = F.size("years")
+    # The month's count and variance stand on its first pair only, months with a single mean on a row without one.
+    pairs = years.select(*key, n.alias("n"), (n * (n - 1) * (2 * n + 5) / 18).alias("variance"), F.posexplode_outer(changes).alias("at", "change"))
+    once = lambda c: F.sum(F.when(F.coalesce("at", F.lit(0)) == 0, F.col(c)))
+    rises = F.sum(F.signum("change"))
+    return pairs.groupBy(*key).agg(
+        once("n").alias("months"), (F.round(F.median("change")) / 1e6).alias("trend_per_decade"),
+        rises.alias("rises"), once("variance").alias("variance")).where("trend_per_decade IS NOT NULL").select(
+        *key, "months", "trend_per_decade", ((F.col("rises") - F.signum("rises")) / F.sqrt("variance")).alias("z_score"))

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tempest.operators import events, features
+from tempest.operators import events, features, neighbours
 from tempest.plans import inputs
 from tempest.session import materialize
 
@@ -17,6 +17,11 @@ def pivot_station_days(spark: SparkSession, root: str) -> DataFrame:
     return features.pivot_station_days(inputs.typed_observations(spark, root), inputs.stations(spark, root))
 
 
+def neighbour_temperature_check(spark: SparkSession, root: str) -> DataFrame:
+    """Temperature readings that disagree with nearby stations on the same day, which range limits miss."""
+    return neighbours.neighbour_temperature_check(pivot_station_days(spark, root), inputs.stations(spark, root))
+
+
 def event_features(spark: SparkSession, root: str) -> DataFrame:
     """The 34 model features per station-day in the box, windows over previous rows."""
     return features.event_features(pivot_station_days(spark, root))

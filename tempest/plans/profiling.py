@@ -125,6 +125,11 @@ def annual_climate_extremes(spark: SparkSession, root: str) -> DataFrame:
     return climate.annual_climate_extremes(inputs.typed_observations(spark, root))
 
 
+def station_warming_trends(spark: SparkSession, root: str) -> DataFrame:
+    """How fast each station warms or cools per decade, and whether that is more than chance."""
+    return climate.station_warming_trends(inputs.typed_observations(spark, root))
+
+
 def coverage_summary(spark: SparkSession, root: str) -> DataFrame:
     """Mean, minimum and maximum station coverage, each station weighing the same."""
     return profiling.coverage_summary(profiling.station_coverage(inputs.typed_observations(spark, root)))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tempest.operators import rainfall
+from tempest.operators import drought, rainfall
 from tempest.plans import inputs
 from tempest.plans.events import pivot_station_days
 from tempest.session import work_dir
@@ -27,3 +27,8 @@ def complete_rain_series(spark: SparkSession, root: str, out: str | None = None)
     write_table(rainfall.complete_rain_series(pivot_station_days(spark, root), inputs.stations(spark, root),
                                               inputs.precip_grid(spark, root)), out)
     return spark.read.parquet(out)
+
+
+def grid_drought_index(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly rain and standardized precipitation index of every grid cell, for places without stations."""
+    return drought.grid_drought_index(inputs.precip_grid(spark, root))
