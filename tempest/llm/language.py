@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import functools
+import sys
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -13,28 +15,30 @@ from tempest.llm.sampling import bounded_sample
 
 LONGEST = 3  # characters of an n-gram
 PROFILE = 400  # n-grams of a profile
+CODE_BITS = 21  # of a code point
 UNKNOWN = "und"
 
 
+@functools.cache
 def letter_table() -> np.ndarray:
-    """For each 16-bit code point its lower-case letter, or 0 for what is no letter."""
-    table = np.zeros(0x10000, np.uint64)
-    for code in range(0x10000):
+    """For each code point its lower-case letter, or 0 for what is no letter."""
+    table = np.zeros(sys.maxunicode + 1, np.uint32)
+    for code in range(len(table)):
         if (letter := chr(code)).isalpha():
             lower = letter.lower()
-            table[code] = ord(lower) if len(lower) == 1 and ord(lower) < 0x10000 else code
+            table[code] = ord(lower) if len(lower) == 1 else code
     return table
 
 
 def ranked_ngrams(text: str, letters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The n-grams of a text and their counts, most frequent first; blanks and marks between words count as one gap."""
     codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
-    codes = letters[np.minimum(codes, 0xFFFF)]
+    codes = letters[codes]
     codes = np.concatenate([codes[:0], [0], codes, [0]]).astype(np.uint64)
     codes = codes[np.append(True, (codes[1:] != 0) | (codes[:-1] != 0))]
     grams, gram = [codes[codes != 0]], codes
     for _ in range(LONGEST - 1):
-        gram = (gram[:-1] << np.uint64(16)) | codes[len(codes) - len(gram) + 1:]
+        gram = (gram[:-1] << np.uint64(CODE_BITS)) | codes[len(codes) - len(gram) + 1:]
         grams.append(gram)
     grams = np.sort(np.concatenate(grams))
     first = np.flatnonzero(np.append(True, grams[1:] != grams[:-1])) if len(grams) else np.zeros(0, int)
