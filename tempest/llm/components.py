@@ -8,13 +8,23 @@ from pyspark.sql import functions as F
 from tempest.llm.storage import stored
 
 
-def _to_smallest(edges: DataFrame, keep_all: bool) -> DataFrame:
-    """Link neighbours of each node to its smallest neighbour: all of them, or just the larger ones."""
+#: A node with more than this share of all links is a hub, so there can't be more than 20,000 of them.
+HUB_SHARE = 1e-4
+
+
+def _to_smallest(edges: DataFrame, keep_all: bool, links: int) -> DataFrame:
+    """Link neighbours of each node to its smallest neighbour: all of them, or just the larger ones.
+
+    The links of hubs stay where they are and get the neighbour by broadcast. Only those of other nodes are shuffled.
+    """
     ends = edges.select("a", "b")
     if keep_all:
         ends = ends.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    least = ends.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
-    moved = ends.join(least, "a").where(F.col("b") > F.col("a") if keep_all else F.col("b") != F.col("m"))
+    least = ends.groupBy("a").agg(F.min("b").alias("m"), F.count(F.lit(1)).alias("n")).select("a", F.least("a", "m").alias("m"), "n")
+    hubs = F.broadcast(least.where(F.col("n") > HUB_SHARE * links).select("a", "m"))
+    others = least.where(F.col("n") <= HUB_SHARE * links).select("a", "m")
+    moved = ends.join(hubs, "a").union(ends.join(hubs, "a", "left_anti").join(others, "a"))
+    moved = moved.where(F.col("b") > F.col("a") if keep_all else F.col("b") != F.col("m"))
     moved = moved.select(F.greatest("b", "m").alias("a"), F.least("b", "m").alias("b"))
     if keep_all:
         return moved.where("a != b")
@@ -34,7 +44,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     mark = F.struct(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)")))
     before = edges.agg(mark).first()
     while True:
-        edges = stored(_to_smallest(_to_smallest(edges, True), False), "links")
+        links = before[0][0]
+        edges = stored(_to_smallest(_to_smallest(edges, True, links), False, links), "links")
         now = edges.agg(mark).first()
         if now == before:
             break
