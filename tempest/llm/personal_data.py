@@ -21,13 +21,16 @@ PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 #: Digits with single separators; separators elsewhere have been replaced before.
 CARD = r"[0-9][0-9\x20-]+"
 LONE_SEPARATOR = r"(?<![0-9])[\x20-]|[\x20-](?![0-9])"
-#: Other runs that look like an identifier: five digits or more.
-IDENTIFIER = r"(?<![A-Za-z0-9@._%+-])(?=(?:[A-Za-z@._%+-]*+[0-9]){5})[A-Za-z0-9@._%+-]++"
+#: Other identifiers: digits in groups or tokens, five of them or more, and tokens around an @.
+GROUPS = r"(?=[0-9]++\x20[0-9])(?=(?:\x20?[0-9]){5})[0-9]++(?:\x20[0-9]++)++(?![A-Za-z@_%+])"
+TOKEN = r"(?=(?:[A-Za-z@._%+-]*+[0-9]){5})[A-Za-z0-9@._%+-]++"
+HANDLE = r"[A-Za-z0-9._%+-]*+@[A-Za-z0-9@._%+-]++"
+IDENTIFIER = f"(?<![A-Za-z0-9@._%+-])(?:{GROUPS}|{TOKEN}|{HANDLE})"
 
 SPANS = "array<struct<start:bigint,rank:int,end:bigint,kind:string,value:string>>"
 CONTEXT = 60  # characters in which the two words before an identifier are looked for
-ROUNDS = 3
-SUPPORT = 5  # known identifiers that a context needs
+ROUNDS = 6  # most rounds of learning
+SUPPORT = 5  # identifiers of a kind that a context needs
 CONFIDENT = 0.9
 
 
@@ -98,35 +101,43 @@ def learn_contexts(known: DataFrame, candidates: DataFrame) -> DataFrame:
     """Unseen identifiers that stand in the contexts of known ones: (context, value, kind).
 
     ``known`` has context, value and kind; ``candidates`` context and value.
-    Contexts and values form a graph. In each round, a context is as sure of a
-    kind as the share of its values known, or believed, to be of that kind, and a
-    value is believed as far as its contexts together are sure. Contexts with
-    fewer than SUPPORT known values don't count.
+    Contexts and values form a graph. In each round, a context with SUPPORT known
+    values of a kind is as sure of it as their share of its values, and an unseen
+    value is believed as far as its contexts together are sure. Values believed
+    with CONFIDENT count as known in the next round. So one that also stands
+    elsewhere brings up new contexts, and these bring up further values. Learning
+    ends when a round finds nothing new. A value counts where a context of its kind gives it away.
     """
-    known = stored(known.where("context != ''").distinct(), "known-identifiers")
-    contexts = known.groupBy("context", "kind").agg(F.count(F.lit(1)).alias("known")).where(F.col("known") >= SUPPORT)
-    values = candidates.where("context != ''").distinct().join(contexts.select("context").distinct(), "context", "left_semi")
-    values = stored(values, "candidate-identifiers")
-    total = known.groupBy("context").agg(F.count(F.lit(1)).alias("n")).union(
-        values.groupBy("context").agg(F.count(F.lit(1)))).groupBy("context").agg(F.sum("n").alias("total"))
-    contexts = stored(contexts.join(total, "context"), "identifier-contexts")
-    edges = values.join(contexts.select("context", "kind"), "context")
-    belief = None
+    edges = known.where("context != ''").select("context", "value", "kind").distinct().union(
+        candidates.where("context != ''").select("context", "value", F.lit(None).cast("string")).distinct())
+    edges = stored(edges, "identifier-contexts")
+    unseen = edges.where("kind IS NULL").select("context", "value")
+    totals = edges.groupBy("context").agg(F.count(F.lit(1)).alias("total"))
+    certain = edges.where("kind IS NOT NULL")
+    believed, found = None, 0
     for _ in range(ROUNDS):
-        believed = contexts.withColumn("more", F.lit(0.0)) if belief is None else contexts.join(
-            edges.join(belief, ["value", "kind"]).groupBy("context", "kind").agg(F.sum("belief").alias("more")),
-            ["context", "kind"], "left").fillna(0.0, ["more"])
-        sure = believed.select("context", "kind", F.least(F.lit(0.999), (F.col("known") + F.col("more")) / (F.col("total") + 1)).alias("sure"))
-        belief = stored(edges.join(sure, ["context", "kind"]).groupBy("value", "kind").agg(
-            (1 - F.exp(F.sum(F.log(1 - F.col("sure"))))).alias("belief")), "identifier-beliefs")
-    best = belief.groupBy("value").agg(F.max_by("kind", F.struct("belief", "kind")).alias("kind"), F.max("belief").alias("belief"))
-    return values.join(best.where(F.col("belief") >= CONFIDENT), "value").select("context", "value", "kind")
+        counted = certain if believed is None else certain.union(unseen.join(believed, "value").select("context", "value", "kind"))
+        contexts = counted.groupBy("context", "kind").agg(F.count(F.lit(1)).alias("known")).where(F.col("known") >= SUPPORT)
+        contexts = stored(contexts.join(totals, "context").select(
+            "context", "kind", F.least(F.lit(0.999), F.col("known") / (F.col("total") + 1)).alias("sure")), "sure-contexts")
+        doubt = unseen.join(contexts, "context").groupBy("value", "kind").agg(F.exp(F.sum(F.log(1 - F.col("sure")))).alias("doubt"))
+        best = doubt.groupBy("value").agg(F.min(F.struct("doubt", "kind")).alias("best")).where(F.col("best.doubt") <= 1 - CONFIDENT)
+        believed = stored(best.select("value", "best.kind"), "believed-identifiers")
+        before, found = found, believed.count()
+        if found == before:
+            break
+    return unseen.join(believed, "value").join(contexts, ["context", "kind"], "left_semi").select("context", "value", "kind")
+
+
+def _print() -> Column:
+    """Tells a row from others with an equal text, so that equal and empty texts don't gather in one task."""
+    return F.xxhash64("doc_id", F.coalesce("text", F.lit("")))
 
 
 def find_personal_data(documents: DataFrame) -> DataFrame:
     """Personal data of every text: (doc_id, print, base, spans).
 
-    ``print`` is a hash of the text. ``base`` has what the fixed patterns find: emails, ip addresses up to 255 a
+    ``print`` is a hash of doc_id and text. ``base`` has what the fixed patterns find: emails, ip addresses up to 255 a
     part, card numbers with a right check digit, phone numbers. ``spans`` adds
     identifiers that learned contexts give away and that touch no base span. Both
     are arrays of (start, rank, end, kind, value) in order, counted in code
@@ -134,11 +145,11 @@ def find_personal_data(documents: DataFrame) -> DataFrame:
     """
     raw = F.coalesce("text", F.lit(""))
     text = F.when(F.rlike(raw, F.lit(f"[{START}{END}]")), F.regexp_replace(raw, f"[{START}{END}]", OTHER)).otherwise(raw)
-    rows = documents.select("doc_id", F.xxhash64(raw).alias("print"), text.alias("text"))
+    rows = documents.select("doc_id", _print().alias("print"), text.alias("text"))
     text = F.col("text")
     with_context = lambda spans: F.transform(spans, lambda s: F.struct(s.alias("span"), _context(text, s["start"]).alias("context")))
     found = rows.select("doc_id", "print", let(pattern_spans(text), with_context).alias("base"),
-                        F.when(F.rlike(text, F.lit("[0-9]")), with_context(_matches(text, IDENTIFIER))).alias("others"))
+                        F.when(F.rlike(text, F.lit("[0-9@]")), with_context(_matches(text, IDENTIFIER))).alias("others"))
     apart = lambda o: ~F.exists("base", lambda b: (b["span"]["start"] < o["span"]["end"]) & (o["span"]["start"] < b["span"]["end"]))
     found = stored(found.withColumn("others", F.filter("others", apart)), "personal-data")
     known = found.select(F.explode("base").alias("b")).select("b.context", "b.span.value", "b.span.kind")
@@ -177,6 +188,6 @@ def redact_personal_data(documents: DataFrame) -> DataFrame:
     """
     found = find_personal_data(documents).where(F.size("spans") > 0).dropDuplicates(["print"]).select(
         F.col("print").alias("__print"), F.col("spans").alias("__spans"))
-    joined = documents.join(found, F.xxhash64(F.coalesce("text", F.lit(""))) == F.col("__print"), "left")
+    joined = documents.join(found, _print() == F.col("__print"), "left")
     text = F.when(F.col("__spans").isNotNull(), _redacted(F.col("text"), F.col("__spans"))).otherwise(F.col("text"))
     return joined.withColumn("text", text).select(documents.columns)

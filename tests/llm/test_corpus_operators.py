@@ -191,6 +191,25 @@ def test_contexts_give_unseen_identifiers_away(spark):
     assert [tuple(r) for r in learn_contexts(known, others).collect()] == [("my number", "0555010999", "phone")]
 
 
+def test_identifiers_found_first_bring_up_further_contexts(spark):
+    # Invented messages: member numbers stand after "my number" as phone numbers do, and again after "code for".
+    phones = [f"Call my number +41 555 01 {i:04}" for i in range(400)]
+    members = [f"{700 + i} {i:03} 11" for i in range(20)]
+    first = [f"Call my number {m}" for m in members]
+    again = [f"Use code for {m}" for m in members]
+    last = ["Use code for user@home", "The year of 19 999", "Parts of 12345"]
+    texts = phones + first + again + last + [None, "", ""]
+    documents = spark.createDataFrame([(i, t) for i, t in enumerate(texts)] + [(None, first[0])] * 2, "doc_id long, text string")
+    found = find_personal_data(documents).select("doc_id", span_list("base"), span_list("spans")).collect()
+    got = {r[0]: r[2] for r in found}
+    at = lambda prefix, text: f"phone:{len(prefix)}:{len(text)}"
+    want = [at("Call my number ", t) for t in phones + first] + [at("Use code for ", t) for t in again]
+    # Only the members tell that "code for" gives numbers away, and with it the one after them.
+    assert len(found) == len(texts) + 2 and got == dict(enumerate(want + [at("Use code for ", last[0]), *[""] * 5])) | {None: want[400]}
+    assert {r[0]: r[1] for r in found if r[1]} == dict(enumerate(want[:400]))
+    assert redact_personal_data(documents).where("text = 'Use code for [PHONE]'").count() == 21
+
+
 def test_page_text(spark):
     story = "<h1>Title &amp; more</h1><p>First  <b>long</b>\n paragraph of the story, with many words in it.<p>Short.<br>After &eacute;."
     page = ("<html><head><title>T</title><script>var a='<p>no</p>'</script></head><body><header>Site</header><nav><ul><li>Home</ul></nav>"
@@ -285,6 +304,9 @@ def test_language_of_unseen_texts(spark, sf001):
     profiles = learn_profiles(documents.where("doc_id % 2 = 0"))
     found = identify_language(documents.where("doc_id % 2 = 1"), profiles).join(documents, "doc_id")
     assert found.where("lang = lang_pred").count() >= 0.97 * found.where("lang IS NOT NULL").count()
+    # Adlam letters lie above U+FFFF.
+    adlam = spark.createDataFrame([(i, t, "ff") for i, t in enumerate(["𞤀𞤣𞤤𞤢𞤥 𞤆𞤵𞤤𞤢𞤪", "𞤆𞤵𞤤𞤢𞤪 𞤀𞤣𞤤𞤢𞤥"])], "doc_id long, text string, lang string")
+    assert {r["lang_pred"] for r in identify_language(adlam, profiles | learn_profiles(adlam)).collect()} == {"ff"}
     odd = spark.createDataFrame([(1, None), (2, "123 !"), (3, "")], "doc_id long, text string")
     assert {tuple(r)[1:] for r in identify_language(odd, profiles).collect()} == {("und", 0.0)}
 
