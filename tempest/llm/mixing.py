@@ -9,7 +9,7 @@ from tempest.llm.storage import stored
 
 WORD = r"[^\x20\x09-\x0D]+"
 SMALL = 50_000  # sources that are sent to every task, about 5 MB; more are joined by shuffle
-BUCKETS = 4096  # key ranges of a source; a task then orders one range, not a whole source
+RANGES = 1024  # key ranges per factor of e; a task then orders one range, not a whole source
 
 
 def text_quality(text: Column) -> Column:
@@ -18,6 +18,15 @@ def text_quality(text: Column) -> Column:
     return F.greatest(F.lit(0.1), 1 - 4 * F.coalesce(marks / F.nullif(F.length(text), F.lit(0)), F.lit(0.0)))
 
 
+def key_range(key: Column) -> Column:
+    """The range of a sampling key, by its logarithm.
+
+    Keys are exponential with a rate per document. Whatever the rates, at most 1 / (e * RANGES)
+    of them, 0.04 %, are to be expected in one range.
+    """
+    return F.floor(F.ln(key) * RANGES)
+
+
 def source_targets(sizes: DataFrame, weights: list[int], share: float, most: int) -> DataFrame:
     """The words to take from each source: (source, source_size, target).
 
@@ -63,10 +72,8 @@ def mix_sources(documents: DataFrame, weights: list[int], share: float = 1.5, mo
     targets = source_targets(rows.groupBy("source").agg(F.sum("size").alias("source_size")), weights, share, most)
     targets = stored(targets.withColumn("epochs", F.coalesce(F.floor(F.col("target") / F.nullif("source_size", F.lit(0))), F.lit(0)))
                      .withColumn("rest", F.col("target") - F.col("epochs") * F.col("source_size")), "mix-targets")
-    # exp(-key) spreads keys over (0, 1): ranges of it are summed first, then only
-    # the range in which a source's rest ends is ordered row by row.
-    place = F.floor((1 - F.exp(-F.col("key"))) * BUCKETS)
-    rows = rows.withColumn("range", place)
+    # Ranges of keys are summed first, then only the range in which a source's rest ends is ordered row by row.
+    rows = rows.withColumn("range", key_range(F.col("key")))
     before = Window.partitionBy("source").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
     ranges = (rows.groupBy("source", "range").agg(F.sum("size").alias("range_size"))
               .withColumn("before", F.coalesce(F.sum("range_size").over(before), F.lit(0))))

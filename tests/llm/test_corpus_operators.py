@@ -17,7 +17,7 @@ from tempest.llm.components import connected_components
 from tempest.llm.decontamination import find_benchmark_items, question_and_answer
 from tempest.llm.html_text import extract_text, main_text
 from tempest.llm.language import identify_language, learn_profiles
-from tempest.llm.mixing import mix_sources
+from tempest.llm.mixing import key_range, mix_sources
 from tempest.llm.neardup import near_duplicates
 from tempest.llm.personal_data import find_personal_data, learn_contexts, redact_personal_data, span_list
 from tempest.llm.quality import base_failed, quality_verdicts, text_statistics
@@ -174,6 +174,13 @@ def test_mix_reaches_its_targets(spark):
         i: r["taken"] for i, r in got.items()}
 
 
+@pytest.mark.parametrize("quality", ["0.1", "1.0", "0.1 + 0.9 * (id % 10) / 9"])
+def test_keys_of_poor_texts_do_not_pile_up(spark, quality):
+    keys = spark.range(200_000).select((-F.ln((F.pmod(F.xxhash64("id"), F.lit(2**52)) + 0.5) / 2.0**52) / F.expr(quality)).alias("key"))
+    largest = keys.groupBy(key_range(F.col("key"))).count().agg(F.max("count")).first()[0]
+    assert largest < 0.001 * 200_000
+
+
 def test_personal_data_positions(spark):
     texts = ["é me@a.example.com and 10.0.0.255, 10.0.0.256", "card 4111 1111 1111 1111 or 4111-1111-1111-1112",
              "call +1 (555) 010-0200 now  x@y.z", None, "", "1 " * 3000]
