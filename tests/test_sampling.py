@@ -137,3 +137,24 @@ def test_sample_per_element_and_partition_independent(spark, sf001):
         assert again.exceptAll(s).count() == 0 and s.exceptAll(again).count() == 0
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+
+
+def test_split_and_folds_leave_rows_where_they_are(spark, scratch):
+    _rows(spark, {0: 300, 1: 40}).write.parquet(f"{scratch}/rows")
+    df = spark.read.parquet(f"{scratch}/rows")
+    for cut in (sampling.stratified_split(df, ["station_id", "day"]), sampling.stratified_folds(df, ["station_id", "day"])):
+        assert "Exchange" not in cut._jdf.queryExecution().executedPlan().toString()
+
+
+def test_split_follows_the_rank_even_where_keys_repeat(spark):
+    df = _rows(spark, {0: 50, 1: 7}).withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(7)))).withColumn(
+        "day", F.when(F.col("extreme_event") == 1, F.lit(None)).otherwise(F.col("day")))
+    key = ["station_id", "day"]
+    ranked = sampling.rank_within_groups(df, "extreme_event", sampling.seeded_hash(42, *key), {0: 350, 1: 49}, tie_break=[*key, "copy"])
+    expected = ranked.where(F.col("rank") < F.when(F.col("extreme_event") == 0, 70).otherwise(10))
+    split = sampling.stratified_split(df, key)
+    assert split.count() == 399
+    per_key = [sorted(map(str, x.groupBy(*key).count().collect())) for x in (split.where("is_test"), expected)]
+    assert per_key[0] == per_key[1]
+    folds = sampling.stratified_folds(df, key).groupBy("extreme_event", "fold").count().collect()
+    assert sorted(r["count"] for r in folds) == [9, 10, 10, 10, 10, 70, 70, 70, 70, 70]
