@@ -158,3 +158,13 @@ def test_split_follows_the_rank_even_where_keys_repeat(spark):
     assert per_key[0] == per_key[1]
     folds = sampling.stratified_folds(df, key).groupBy("extreme_event", "fold").count().collect()
     assert sorted(r["count"] for r in folds) == [9, 10, 10, 10, 10, 70, 70, 70, 70, 70]
+
+
+def test_smote_moves_no_features_for_single_copies(spark, scratch):
+    _rows(spark, {0: 900, 1: 30}).write.parquet(f"{scratch}/rows")
+    out = sampling.smote(spark.read.parquet(f"{scratch}/rows"), "features", ["station_id", "day"])
+    plan = out._jdf.queryExecution().optimizedPlan().toString()
+    # The copies are made above all joins, so none of these sees more rows than the class has.
+    made = min(i for i, line in enumerate(plan.splitlines()) if "Generate inline" in line)
+    joins = [i for i, line in enumerate(plan.splitlines()) if "Join Inner" in line]
+    assert joins and made < min(joins)
