@@ -46,3 +46,8 @@ def test_scan_prunes_columns(spark, sf0001, capsys):
 def test_country_rankings_scan_the_readings_once(spark, sf0001, capsys, job):
     text = plan_text(job(spark, sf0001), capsys)
     assert len(re.findall(r"FileScan parquet [^\n]*observations", text)) == 1
+
+
+def test_quality_report_moves_station_months_not_readings(spark, sf0001, capsys):
+    shuffles = re.findall(r"Exchange hashpartitioning\(([^\n]*)", plan_text(profiling.quality_metrics(spark, sf0001), capsys))
+    assert shuffles and not any("date#" in keys for keys in shuffles)
