@@ -69,81 +69,108 @@ class PartAligner(dict):
                         for i, p in enumerate(pieces)}
         self.lengths_a, self.lengths_b = (np.array([len(known.get(i, b"")) for i in range(max(known) + 1)])
                                           for known in (self.bytes_a, self.bytes_b))
+        # Every id of A and B as it is written before each kind of separator.
+        self.written = [f"{i}{mark}" for i in range(max(len(self.lengths_a), len(self.lengths_b))) for mark in "|;,"]
+        self.written_lengths = np.array(list(map(len, self.written)))
         # A piece with a space after another character could lie across a cut.
         self.cut = CUT if not any(SPACE in p.lstrip(SPACE) for p in pieces) else None
         self.forget()
 
     def forget(self) -> None:
         self.clear()
+        self.new: list[str] = []  # numbered, but not aligned yet
         self.kept = 0
         self.sizes = np.zeros((0, 5), np.int64)  # tokens A, tokens B, groups, links, and 1 if it can't be encoded
         self.groups: list[str] = []
         self.links = np.zeros(0, np.int64)
-        self.link_at = np.zeros(1, np.int64)  # where each part's links begin, and their end
+        self.link_at = np.zeros(0, np.int64)  # where each part's links begin
+
+    def __missing__(self, part: str) -> int:
+        self[part] = number = len(self)
+        self.new.append(part)
+        return number
 
     def split(self, text: str) -> list[str]:
         return self.cut.split(text) if self.cut else [text]
 
-    def learn(self, parts: list[str], spans: bool) -> None:
-        """Encode new parts with both tokenizers, with a space before each, and align their tokens.
+    def learn_new(self) -> None:
+        """Align the parts that were asked for since the last time.
 
-        Parts of ASCII characters do without ``spans``: there each character is one byte.
+        Those of ASCII characters do without the tokenizers' spans: there each character is one byte.
         """
+        first, new = len(self.groups), self.new
+        self.new = []
+        self.kept += sum(map(len, new)) + 32 * len(new)
+        self.groups += [""] * len(new)
+        self.sizes = np.concatenate([self.sizes, np.zeros((len(new), 5), np.int64)])
+        self.link_at = np.concatenate([self.link_at, np.zeros(len(new), np.int64)])
+        ascii_ = np.fromiter(map(str.isascii, new), bool, len(new))
+        for spans in (False, True):
+            own = np.flatnonzero(ascii_ != spans)
+            if len(own):
+                self._learn([new[k] for k in own.tolist()], own + first, spans)
+
+    def _given_back(self, ids: list, known: dict[int, bytes], lengths: np.ndarray, data: list[bytes]) -> np.ndarray:
+        """Which parts their tokens' bytes give back. All are compared at once; only if one differs, one by one."""
+        sizes = np.fromiter(map(len, data), np.int64, len(data))
+        ends = np.cumsum(np.fromiter(map(len, ids), np.int64, len(ids)))
+        tokens = list(chain.from_iterable(ids))
+        if b"".join(map(known.__getitem__, tokens)) == b"".join(data):
+            if np.array_equal(np.append(0, np.cumsum(lengths[tokens]))[ends], np.cumsum(sizes)):
+                return np.ones(len(data), bool)
+        return np.array([b"".join(map(known.__getitem__, own)) == part for own, part in zip(ids, data)])
+
+    def _learn(self, parts: list[str], numbers: np.ndarray, spans: bool) -> None:
+        """Encode parts with both tokenizers, with a space before each, and align their tokens."""
         texts = [f" {part}" for part in parts]
-        data = [text.encode() for text in texts]
-        found_a = self.a.encode_batch(texts, add_special_tokens=False)
+        data = list(map(str.encode, texts))
+        found_a = (self.a.encode_batch if spans else self.a.encode_batch_fast)(texts, add_special_tokens=False)
         found_b = self.b.encode(parts, return_type="offset_mapping" if spans else int, num_threads=1)
         ids_a, ids_b = [e.ids for e in found_a], [e["ids"] for e in found_b] if spans else found_b
-        right = [b"".join(map(self.bytes_a.__getitem__, a)) == own == b"".join(map(self.bytes_b.__getitem__, b))
-                 for a, b, own in zip(ids_a, ids_b, data)]
-        sizes = np.zeros((len(parts), 5), np.int64)
-        sizes[:, 4] = ~np.array(right)
-        rows = np.flatnonzero(right)
-        groups = [""] * len(parts)
-        if len(rows):
-            line = np.frombuffer(b"".join(data[k] for k in rows), np.uint8)
-            places = np.append(np.flatnonzero(line & 0xC0 != 0x80), len(line))  # where each character begins
-            begins = np.cumsum([0, *(len(texts[k]) for k in rows)])
-
-            def flat(ids: list, offsets: list | None, first: int, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-                counts = np.array([len(ids[k]) for k in rows])
-                tokens = np.fromiter(chain.from_iterable(ids[k] for k in rows), np.int64, counts.sum())
-                if offsets is None:
-                    return counts, tokens, np.cumsum(lengths[tokens])
-                own = np.fromiter(chain.from_iterable(chain.from_iterable(offsets[k] for k in rows)), np.int64, 2 * len(tokens)).reshape(-1, 2)
-                own = own + np.repeat(begins[:-1], counts)[:, None] + first
-                if first:  # the model puts the first space there itself
-                    own[np.cumsum(counts) - counts, 0] -= first
-                return counts, tokens, token_ends(places[own], lengths[tokens])
-
-            n_a, a, ends_a = flat(ids_a, [e.offsets for e in found_a] if spans else None, 0, self.lengths_a)
-            n_b, b, ends_b = flat(ids_b, [e["offsets"] for e in found_b] if spans else None, 1, self.lengths_b)
-            part_ends = places[begins[1:]]
-            common = np.intersect1d(ends_a, ends_b, assume_unique=True)
-            # Between two neighbouring ends, of either kind, lies one token of each: a link.
-            every = np.union1d(ends_a, ends_b)
-            links = a[np.searchsorted(ends_a, every)] << 16 | b[np.searchsorted(ends_b, every)]
-            count = lambda ends: np.diff(np.searchsorted(ends, part_ends, "right"), prepend=0)
-            sizes[rows, :4] = np.stack([n_a, n_b, count(common), count(every)], 1)
-            self.links = np.concatenate([self.links, links])
-            # Tokens in the order of the groups' text, each followed by its separator.
-            group = np.concatenate([np.searchsorted(common, ends_a), np.searchsorted(common, ends_b)])
-            side = np.repeat([0, 1], [len(a), len(b)])
-            order = np.lexsort((side, group))
-            group, side = group[order], side[order]
-            last = np.append((group[1:] != group[:-1]) | (side[1:] != side[:-1]), True)
-            marks = np.where(last, np.where(side == 0, "|", ";"), ",").tolist()
-            written = list(map(str, np.concatenate([a, b])[order].tolist()))
-            at = 0
-            for k, n in zip(rows.tolist(), (n_a + n_b).tolist()):
-                groups[k] = "".join(chain.from_iterable(zip(written[at:at + n], marks[at:at + n])))
-                at += n
-        for part in parts:
-            self[part] = len(self)
-            self.kept += len(part) + 32
-        self.sizes = np.concatenate([self.sizes, sizes])
-        self.groups += groups
-        self.link_at = np.append(self.link_at, self.link_at[-1] + np.cumsum(sizes[:, 3]))
+        right = self._given_back(ids_a, self.bytes_a, self.lengths_a, data) & self._given_back(ids_b, self.bytes_b, self.lengths_b, data)
+        self.sizes[numbers, 4] = ~right
+        rows = np.flatnonzero(right).tolist()
+        if not rows:
+            return
+        line = np.frombuffer(b"".join([data[k] for k in rows]), np.uint8)
+        places = np.append(np.flatnonzero(line & 0xC0 != 0x80), len(line))  # where each character begins
+        begins = np.cumsum([0, *[len(texts[k]) for k in rows]])
+
+        def flat(ids: list, offsets: list | None, first: int, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+            ids = [ids[k] for k in rows]
+            counts = np.fromiter(map(len, ids), np.int64, len(ids))
+            tokens = np.fromiter(chain.from_iterable(ids), np.int64, counts.sum())
+            if offsets is None:
+                return counts, tokens, np.cumsum(lengths[tokens])
+            own = np.fromiter(chain.from_iterable(chain.from_iterable(offsets[k] for k in rows)), np.int64, 2 * len(tokens)).reshape(-1, 2)
+            own = own + np.repeat(begins[:-1], counts)[:, None] + first
+            if first:  # the model puts the first space there itself
+                own[np.cumsum(counts) - counts, 0] -= first
+            return counts, tokens, token_ends(places[own], lengths[tokens])
+
+        n_a, a, ends_a = flat(ids_a, [e.offsets for e in found_a] if spans else None, 0, self.lengths_a)
+        n_b, b, ends_b = flat(ids_b, [e["offsets"] for e in found_b] if spans else None, 1, self.lengths_b)
+        part_ends = places[begins[1:]]
+        common = np.intersect1d(ends_a, ends_b, assume_unique=True)
+        # Between two neighbouring ends, of either kind, lies one token of each: a link.
+        every = np.union1d(ends_a, ends_b)
+        links = a[np.searchsorted(ends_a, every)] << 16 | b[np.searchsorted(ends_b, every)]
+        count = lambda ends: np.diff(np.searchsorted(ends, part_ends, "right"), prepend=0)
+        n_links = count(every)
+        self.sizes[numbers[rows], :4] = np.stack([n_a, n_b, count(common), n_links], 1)
+        self.link_at[numbers[rows]] = len(self.links) + np.cumsum(n_links) - n_links
+        self.links = np.concatenate([self.links, links])
+        # Tokens in the order of the groups' text, each followed by its separator.
+        group = np.concatenate([np.searchsorted(common, ends_a), np.searchsorted(common, ends_b)])
+        side = np.repeat([0, 1], [len(a), len(b)])
+        order = np.argsort(group << 1 | side, kind="stable")
+        group, side = group[order], side[order]
+        last = np.append((group[1:] != group[:-1]) | (side[1:] != side[:-1]), True)
+        codes = 3 * np.concatenate([a, b])[order] + np.where(last, side, 2)
+        text = "".join(map(self.written.__getitem__, codes.tolist()))
+        ends = np.cumsum(self.written_lengths[codes])[np.cumsum(n_a + n_b) - 1].tolist()
+        for number, start, end in zip(numbers[rows].tolist(), [0, *ends], ends):
+            self.groups[number] = text[start:end]
 
 
 @lru_cache(maxsize=1)
@@ -157,13 +184,10 @@ def _align_texts(parts: PartAligner, texts: list[str]) -> Iterator[tuple]:
     cut = [parts.split(text) for text in texts]
     if parts.kept > KEPT:
         parts.forget()
-    new = set(chain.from_iterable(cut)).difference(parts)
-    for spans in (False, True):
-        own = [p for p in new if p.isascii() != spans]
-        if own:
-            parts.learn(own, spans)
     lengths = np.array([len(own) for own in cut])
     numbers = np.fromiter(map(parts.__getitem__, chain.from_iterable(cut)), np.int64, lengths.sum())
+    if parts.new:
+        parts.learn_new()
     starts = np.cumsum(lengths) - lengths
     sizes = np.add.reduceat(parts.sizes[numbers], starts)
     counts = parts.sizes[numbers, 3]
