@@ -16,19 +16,24 @@ def _to_smallest(edges: DataFrame, keep_all: bool, links: int) -> DataFrame:
     """Link neighbours of each node to its smallest neighbour: all of them, or just the larger ones.
 
     The links of hubs stay where they are and get the neighbour by broadcast. Only those of other nodes are shuffled.
+    Both the smallest neighbours and the new links are stored, so that each step has a short plan of its own: nested
+    steps would be planned, compiled and broadcast over and over, all of which the driver has to hold.
     """
     ends = edges.select("a", "b")
     if keep_all:
         ends = ends.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    least = ends.groupBy("a").agg(F.min("b").alias("m"), F.count(F.lit(1)).alias("n")).select("a", F.least("a", "m").alias("m"), "n")
-    hubs = F.broadcast(least.where(F.col("n") > HUB_SHARE * links).select("a", "m"))
-    others = least.where(F.col("n") <= HUB_SHARE * links).select("a", "m")
-    moved = ends.join(hubs, "a").union(ends.join(hubs, "a", "left_anti").join(others, "a"))
+    least = stored(ends.groupBy("a").agg(F.min("b").alias("m"), F.count(F.lit(1)).alias("n")).select(
+        "a", F.least("a", "m").alias("m"), "n"), "smallest-neighbours")
+    hubs = F.broadcast(least.where(F.col("n") > HUB_SHARE * links).select("a", F.col("m").alias("hub_m")))
+    others = least.where(F.col("n") <= HUB_SHARE * links).select("a", "m").hint("merge")
+    ends = ends.join(hubs, "a", "left")
+    moved = ends.where("hub_m IS NOT NULL").select("a", "b", F.col("hub_m").alias("m")).union(
+        ends.where("hub_m IS NULL").select("a", "b").join(others, "a").select("a", "b", "m"))
     moved = moved.where(F.col("b") > F.col("a") if keep_all else F.col("b") != F.col("m"))
-    moved = moved.select(F.greatest("b", "m").alias("a"), F.least("b", "m").alias("b"))
-    if keep_all:
-        return moved.where("a != b")
-    return moved.union(least.select("a", F.col("m").alias("b"))).where("a != b").distinct()
+    moved = moved.select(F.greatest("b", "m").alias("a"), F.least("b", "m").alias("b")).where("a != b")
+    if not keep_all:
+        moved = moved.union(least.select("a", F.col("m").alias("b")).where("a != b")).distinct()
+    return stored(moved, "links")
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -45,7 +50,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     before = edges.agg(mark).first()
     while True:
         links = before[0][0]
-        edges = stored(_to_smallest(_to_smallest(edges, True, links), False, links), "links")
+        edges = _to_smallest(_to_smallest(edges, True, links), False, links)
         now = edges.agg(mark).first()
         if now == before:
             break

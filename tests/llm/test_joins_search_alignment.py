@@ -13,6 +13,7 @@ import pytest
 import sentencepiece
 import tokenizers
 
+from tempest.llm import components
 from tempest.llm.jaccard_join import jaccard_groups
 from tempest.llm.lexical_search import search
 from tempest.llm.token_alignment import align_tokenizers
@@ -65,6 +66,19 @@ def test_jaccard_groups_equal_all_pairs(documents, texts, n, percent, block):
     assert sorted(got, key=str) == sorted(want, key=str)
 
 
+def test_steps_of_components_have_short_plans(spark, monkeypatch):
+    joins, write = [], components.stored
+
+    def stored(df, name):
+        joins.append(df._jdf.queryExecution().optimizedPlan().toString().count("Join "))
+        return write(df, name)
+
+    monkeypatch.setattr(components, "stored", stored)
+    found = components.connected_components(spark.range(1, 40).selectExpr("id AS a", "id - id % 13 AS b"))
+    assert {(r["node"], r["component"]) for r in found.collect()} == {(i, i - i % 13) for i in range(13, 39)} | {(i, 0) for i in range(13)}
+    assert max(joins) <= 3
+
+
 def test_search_ranks_as_scoring_every_document_does(spark, documents, texts):
     rng = random.Random(5)
     items = [(k, " ".join(f"w{rng.randrange(400)}" for _ in range(rng.randrange(1, 60)))) for k in range(25)]
