@@ -18,6 +18,7 @@ from tempest.llm.wordhash import distinct, mix, shingle_hashes, text_batches, wo
 SPARE = 2  # fragments beyond those that the differences of a linked pair can spoil, so that some common one isn't empty
 COUNTED = 8  # fragments in which overlaps are counted
 BLOCK_SHINGLES = 4_000_000  # shingles of one group that a task compares
+PART_GUESTS = 64  # texts from other blocks that meet a block at a time, at least
 _U = np.uint64
 
 
@@ -172,6 +173,23 @@ def _link(words: int, percent: int) -> Callable[[pa.Table], pa.Table]:
     return run
 
 
+def _meetings(texts: DataFrame, guests: DataFrame, block_shingles: int) -> DataFrame:
+    """Each block of a group with the guests from its other blocks: the rows to compare by group, block and part.
+
+    Many guests are dealt to parts, and the block's own texts are repeated for each. A part and
+    a block have half of ``block_shingles`` each, so a task's share doesn't grow with the number of guests.
+    """
+    rows = ["group", "block", "part", "doc_id", "n_shingles", "n_bytes", "packed", "guest", "component"]
+    parts = F.broadcast(guests.groupBy("group").agg(F.least(
+        F.ceil(F.count(F.lit(1)) / PART_GUESTS), F.ceil(2 * F.sum("n_shingles") / block_shingles)).alias("parts")))
+    visits = guests.join(parts, "group").withColumns({
+        "part": F.pmod(F.xxhash64(F.lit(1), "doc_id"), "parts"), "guest": F.lit(True),
+        "other": F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))}).where("other != block").withColumn("block", F.col("other"))
+    hosts = texts.join(parts, "group").withColumns({
+        "part": F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)), "guest": F.lit(False)})
+    return visits.select(rows).union(hosts.select(rows))
+
+
 def jaccard_groups(documents: DataFrame, shingle_words: int = 5, percent: int = 80, block_shingles: int = BLOCK_SHINGLES) -> DataFrame:
     """Groups of documents that links connect: (doc_id, n_shingles, component_id).
 
@@ -187,7 +205,7 @@ def jaccard_groups(documents: DataFrame, shingle_words: int = 5, percent: int =
     overlaps are counted fragment by fragment and summed for each pair; of equal sets only one
     takes part. A group with more than ``block_shingles`` shingles is cut into blocks: each is
     connected first, then a centre of every block meets all others, and last the texts still
-    outside the largest component do. So no task holds a whole large group.
+    outside the largest component do, a part of them at a time. So no task holds a whole large group.
     """
     documents = documents.select(F.col("doc_id").cast("long"), "text")
     named = documents.where("doc_id IS NOT NULL")
@@ -199,16 +217,17 @@ def jaccard_groups(documents: DataFrame, shingle_words: int = 5, percent: int =
 
     sets = stored(prints.join(groups, prints["doc_id"] == groups["node"]).groupBy(F.col("component").alias("group"), *same).agg(
         F.min("doc_id").alias("doc_id")), "joined-sets")
-    sizes = sets.groupBy("group").agg(F.count(F.lit(1)).alias("members"), F.ceil(F.sum("n_shingles") / block_shingles).alias("blocks"))
+    sizes = sets.groupBy("group").agg(F.count(F.lit(1)).alias("members"), F.sum("n_shingles").alias("all")).withColumn(
+        "blocks", F.when(F.col("all") <= block_shingles, 1).otherwise(F.least("members", F.ceil(2 * F.col("all") / block_shingles))).cast("long"))
     members = sets.join(sizes.where("members > 1"), "group").select(
-        "group", "doc_id", "blocks", F.pmod(F.xxhash64("doc_id"), "blocks").alias("block"))
+        "group", "doc_id", "n_shingles", "blocks", F.pmod(F.xxhash64("doc_id"), "blocks").alias("block"))
     texts = pack_texts(perhaps_among(named, members.select(F.col("doc_id").alias("node"))))
     members = stored(texts.join(members, "doc_id"), "group-members")
 
     def connect(rows: DataFrame) -> DataFrame:
-        return stored(rows.groupBy("group", "block").applyInArrow(_link(shingle_words, percent), "a long, b long"), "set-links")
+        return stored(rows.groupBy("group", "block", "part").applyInArrow(_link(shingle_words, percent), "a long, b long"), "set-links")
 
-    links = connect(members.select("group", "block", "doc_id", "n_bytes", "packed", F.lit(False).alias("guest"), F.col("doc_id").alias("component")))
+    links = connect(members.select("group", "block", F.lit(0).alias("part"), "doc_id", "n_bytes", "packed", F.lit(False).alias("guest"), F.col("doc_id").alias("component")))
     large = members.where("blocks > 1")
     if not large.isEmpty():
         for everyone in (False, True):
@@ -217,16 +236,13 @@ def jaccard_groups(documents: DataFrame, shingle_words: int = 5, percent: int =
             if everyone:
                 count = known.groupBy("group", "component").agg(F.count(F.lit(1)).alias("n"))
                 most = count.groupBy("group").agg(F.max_by("component", F.struct("n", "component")).alias("largest"))
-                guests = known.join(most, "group").where("component != largest").select(known.columns)
+                guests = known.join(F.broadcast(most), "group").where("component != largest").select(known.columns)
             else:
                 ends = links.select("a").union(links.select("b")).groupBy(F.col("a").alias("end")).count()
                 centre = known.join(ends, known["doc_id"] == ends["end"], "left").groupBy("group", "block").agg(
                     F.max_by("doc_id", F.struct(F.coalesce("count", F.lit(0)), "doc_id")).alias("doc_id"))
                 guests = known.join(centre, ["group", "block", "doc_id"], "left_semi").select(known.columns)
-            visits = guests.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))).where(
-                "other != block").select("group", F.col("other").alias("block"), "doc_id", "n_bytes", "packed", F.lit(True).alias("guest"), "component")
-            links = links.union(connect(visits.union(known.select(
-                "group", "block", "doc_id", "n_bytes", "packed", F.lit(False).alias("guest"), "component"))))
+            links = links.union(connect(_meetings(known, guests, block_shingles)))
 
     found = connected_components(links)
     labels = sets.join(found, sets["doc_id"] == found["node"], "left").select(*same, F.coalesce("component", "doc_id").alias("component_id"))

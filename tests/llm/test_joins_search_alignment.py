@@ -14,7 +14,7 @@ import sentencepiece
 import tokenizers
 
 from tempest.llm import components
-from tempest.llm.jaccard_join import jaccard_groups
+from tempest.llm.jaccard_join import _meetings, jaccard_groups
 from tempest.llm.lexical_search import search
 from tempest.llm.token_alignment import align_tokenizers
 
@@ -66,6 +66,18 @@ def test_jaccard_groups_equal_all_pairs(documents, texts, n, percent, block):
     assert sorted(got, key=str) == sorted(want, key=str)
 
 
+def test_guests_of_a_large_group_come_in_bounded_parts(spark):
+    known = spark.range(2_000).selectExpr(
+        "7L AS group", "pmod(id, 20) AS block", "20L AS blocks", "id AS doc_id", "10L AS n_shingles", "1L AS n_bytes", "X'00' AS packed", "id AS component")
+    rows = _meetings(known, known.where("doc_id >= 100"), 2_000).select("block", "part", "doc_id", "guest").collect()
+    together = collections.defaultdict(lambda: ([], []))
+    for r in rows:
+        together[r["block"], r["part"]][r["guest"]].append(r["doc_id"])
+    assert max(10 * (len(hosts) + len(guests)) for hosts, guests in together.values()) < 3_000  # 20,000 if all guests came at once
+    met = {(g, h) for hosts, guests in together.values() for g in guests for h in hosts}
+    assert met >= {(g, h) for g in range(100, 2_000, 37) for h in range(2_000) if g % 20 != h % 20}
+
+
 def test_steps_of_components_have_short_plans(spark, monkeypatch):
     joins, write = [], components.stored
 
