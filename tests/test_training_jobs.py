@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -65,3 +66,22 @@ def test_boosted_trees_reach_their_quality_after_twenty_rounds(spark, sf001):
 def test_cross_validated_folds_reach_their_quality(spark, sf001):
     folds = training.cross_validate(spark, sf001).collect()
     assert [r.fold for r in folds] == [1, 2, 3, 4, 5] and min(r.weighted_f1 for r in folds) >= 0.85
+
+
+def test_cross_validation_fits_one_fold_at_a_time(spark, monkeypatch):
+    rows = spark.range(50).selectExpr("string(id) AS station_id", "DATE'2020-01-01' AS date", "0D AS latitude", "0D AS longitude",
+                                      "int(id % 2) AS extreme_event")
+    running, seen = [], []
+
+    def fit(train):
+        running.append(train)
+        time.sleep(0.5)
+        seen.append(len(running))
+        running.pop()
+
+    monkeypatch.setattr(training, "_train", lambda *_: rows)
+    monkeypatch.setattr(training.models, "fit_random_forest", fit)
+    monkeypatch.setattr(training, "_scored_rows", lambda _, test: test.selectExpr("extreme_event AS label", "extreme_event AS prediction"))
+    folds = training.cross_validate(spark, "unused").collect()
+    assert seen == [1] * 5
+    assert [(r["fold"], r["fold_rows"], r["mean_f1"]) for r in folds] == [(f, 10, 1.0) for f in range(1, 6)]
