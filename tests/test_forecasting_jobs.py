@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import gzip
 import os
 import pathlib
@@ -10,7 +11,9 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
+from tempest.operators.forecasting import with_next_day, with_next_event
 from tempest.plans import forecasting, ingest, scoring, training
+from tempest.session import materialize
 
 # Made up for the test: a repeated key, an implausible value, a failed flag, an unlisted station, blanks and bad dates.
 FILES = {
@@ -43,6 +46,21 @@ def test_landed_files_are_ingested_and_measured(spark, scratch):
         assert spark.read.parquet(f"{arguments[2]}/monthly_summary").agg(F.sum("observation_count")).first()[0] == 7
 
 
+def test_next_day_is_labelled_without_another_shuffle(spark):
+    day = lambda n: dt.date(2024, 1, n)
+    # tmax, tmin, prcp and the rain sum of one series; the 5th is incomplete, the 7th and 8th are missing.
+    days = {1: (45.0, 5.0, 0.0, 9.0), 2: (20.0, 5.0, 0.0, 9.0), 3: (20.0, -9.0, 0.0, 9.0), 4: (20.0, 5.0, 99.0, 9.0),
+            5: (None, 5.0, 0.0, 9.0), 6: (20.0, 5.0, 0.0, 1.0), 9: (20.0, 5.0, 0.0, None), 10: (45.0, 5.0, 99.0, 1.0)}
+    rows = [("S", day(n), 1.0, 2.0, *v) for n, v in days.items()] + [("S", day(6), 1.0, 3.0, 20.0, 5.0, 0.0, 9.0), ("T", day(2), 1.0, 2.0, 45.0, 5.0, 0.0, 9.0)]
+    feats = spark.createDataFrame(rows, "station_id string, date date, latitude double, longitude double, tmax double, tmin double, "
+                                        "prcp double, prcp_rolling_30d_sum double")
+    stored = materialize(with_next_day(feats))
+    limits = spark.createDataFrame([(5.0, 50.0, 40.0, 0.0)], "drought_threshold double, flood_threshold double, heatwave_threshold double, cold_threshold double")
+    labelled = with_next_event(stored, limits)
+    assert sorted((r.date.day, r.extreme_event, r.next_event) for r in labelled.collect()) == [(1, 3, 0), (2, 0, 4), (3, 4, 2), (9, 0, 1)]
+    assert "Exchange" not in labelled._jdf.queryExecution().executedPlan().toString()
+
+
 @pytest.fixture(scope="module")
 def forecaster(spark, sf001, tmp_path_factory):
     out = str(tmp_path_factory.mktemp("forecaster"))
