@@ -11,9 +11,10 @@ import statistics
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tempest.operators.drought import gamma_share, grid_drought_index
-from tempest.operators.neighbours import neighbour_temperature_check
+from tempest.operators.neighbours import neighbour_temperature_check, search_levels, sent_to_tiles
 from tempest.sources.observations import OBSERVATION_SCHEMA
 from tempest.streaming.alerts import alert_stream
 
@@ -113,3 +114,11 @@ def test_alerts_are_raised_once_across_stops(spark, scratch):
     # After a stop: a copy, a revision and a late reading of another hazard.
     second = land(("IN", "20200101", "PRCP", 501, None), ("IN", "20200101", "PRCP", 10, None), ("IN", "20191231", "TMAX", 401, ""))
     assert second == [("IN", "2019-12-31", "heatwave", 40.1), *first]
+
+
+def test_series_travel_to_few_tiles_however_many_neighbours_they_have(spark):
+    crowd = spark.range(300).selectExpr("string(id) AS station_id", "10 + id / 100 AS latitude", "20D AS longitude")
+    chapters = search_levels(crowd, 16, 300.0).withColumn("asked", F.array(F.lit(1)))
+    for width in (300.0, 37.5):
+        sent = sent_to_tiles(chapters, width)
+        assert sent.count() <= 8 * 300 and sent.where("asked IS NOT NULL").count() == 300
