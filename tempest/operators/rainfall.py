@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tempest.functions import AFRICA_BOX, BoundingBox, in_box
 from tempest.operators.features import SERIES
 from tempest.operators.nearest import nearest_cells
+from tempest.session import materialize
 
 CELL = ("cell_latitude", "cell_longitude")
+# Grid values that one task fills into series, at most on average.
+FILLED_ROWS_PER_PART = 500_000
 
 
 def cell_rain(grid: DataFrame, cells: DataFrame) -> DataFrame:
@@ -54,12 +59,20 @@ def complete_rain_series(days: DataFrame, stations: DataFrame, grid: DataFrame,
     A series runs from its first to its last station-day. Each date with gauge or grid rain has one
     row: the gauge's value unchanged where it has one (not null, not negative), else the grid's.
     ``source`` tells which. Dates with neither have no row.
+
+    A cell may serve any number of series, so a few grid values can fill very many gaps. The work is dealt
+    by cell and year, in parts sized by the rows that come out.
     """
     days = days.where(in_box("latitude", "longitude", box))
     gauge = days.where("prcp >= 0").select(*SERIES, "date", F.col("prcp").alias("gauge"), F.lit(None).cast("double").alias("grid"))
     nearest = nearest_cells(stations.where(in_box("latitude", "longitude", box)), grid)
     spans = days.groupBy(*SERIES).agg(F.min("date").alias("first"), F.max("date").alias("last")).join(nearest, ["latitude", "longitude"])
-    filled = spans.join(cell_rain(grid, nearest), list(CELL)).where("date BETWEEN first AND last").select(
+    spans = materialize(spans)
+    fillable = spans.agg(F.coalesce(F.sum(F.datediff("last", "first") + 1), F.lit(0))).first()[0]
+    parts, place = max(1, math.ceil(fillable / FILLED_ROWS_PER_PART)), [*CELL, "year"]
+    years = spans.withColumn("year", F.explode(F.sequence(F.year("first"), F.year("last")))).repartition(parts, *place)
+    rain = cell_rain(grid, nearest).withColumn("year", F.year("date")).repartition(parts, *place)
+    filled = years.join(rain, place).where("date BETWEEN first AND last").select(
         *SERIES, "date", F.lit(None).cast("double"), "grid_mm")
     # Gauge and grid have one row at most for a date, so this picks values instead of combining them.
     both = gauge.union(filled).groupBy(*SERIES, "date").agg(F.max("gauge").alias("gauge"), F.max("grid").alias("grid"))

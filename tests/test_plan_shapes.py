@@ -6,7 +6,8 @@ import re
 
 import pytest
 
-from tempest.plans import events, evaluation, profiling, scoring
+from tempest.operators import rainfall
+from tempest.plans import events, evaluation, inputs, profiling, scoring
 
 
 def plan_text(df, capsys) -> str:
@@ -51,3 +52,10 @@ def test_country_rankings_scan_the_readings_once(spark, sf0001, capsys, job):
 def test_quality_report_moves_station_months_not_readings(spark, sf0001, capsys):
     shuffles = re.findall(r"Exchange hashpartitioning\(([^\n]*)", plan_text(profiling.quality_metrics(spark, sf0001), capsys))
     assert shuffles and not any("date#" in keys for keys in shuffles)
+
+
+def test_gaps_are_filled_by_cell_and_year_in_parts_sized_by_the_result(spark, sf0001, capsys, monkeypatch):
+    monkeypatch.setattr(rainfall, "FILLED_ROWS_PER_PART", 1000, raising=False)
+    series = rainfall.complete_rain_series(events.pivot_station_days(spark, sf0001), inputs.stations(spark, sf0001), inputs.precip_grid(spark, sf0001))
+    parts = re.findall(r"cell_longitude#\d+[^\n]*, year#\d+, (\d+)\), REPARTITION_BY_NUM", plan_text(series, capsys))
+    assert len(parts) == 2 and int(parts[0]) > 1
