@@ -58,16 +58,19 @@ def station_warming_trends(obs: DataFrame, least_days: int = 20) -> DataFrame:
     compared with those of the same calendar month in other years. ``trend_per_decade`` is the median change
     over all such pairs (the seasonal Theil-Sen slope), ``z_score`` the seasonal Kendall test of it.
 
-    Readings shrink to monthly means first. A group then holds one mean per year and calendar month.
+    Readings shrink to months inside each task, with the lowest value of each day side by side, so a task
+    remembers months instead of days. A group then holds one mean per year and calendar month.
     """
     key = ("station_id", "element")
-    days = (obs.where(F.col("quality_passed") & F.col("station_id").isNotNull() & F.col("date").isNotNull()
-                      & F.col("element").isin("TMAX", "TMIN") & F.col("value_converted").between(*TEMPERATURE_RANGE))
-            .groupBy(*key, F.col("date").alias("date")).agg(F.min("value_converted").alias("value")))
+    day = F.dayofmonth("date")
+    months = (obs.where(F.col("quality_passed") & F.col("station_id").isNotNull() & F.col("date").isNotNull()
+                        & F.col("element").isin("TMAX", "TMIN") & F.col("value_converted").between(*TEMPERATURE_RANGE))
+              .groupBy(*key, F.year("date").alias("year"), F.month("date").alias("month"))
+              .agg(*[F.min(F.when(day == d, F.col("value_converted"))).alias(f"day_{d}") for d in range(1, 32)]))
+    values = months.select(*key, "year", "month", F.array_compact(F.array(*[f"day_{d}" for d in range(1, 32)])).alias("values"))
     # Means are kept as whole millionths, so that equal ones are equal and halves round alike everywhere.
-    means = (days.groupBy(*key, F.year("date").alias("year"), F.month("date").alias("month"))
-             .agg(F.count(F.lit(1)).alias("days"), F.round(F.avg("value") * 1e6).cast("long").alias("mean"))
-             .where(F.col("days") >= least_days))
+    mean = F.aggregate("values", F.lit(0.0), lambda total, value: total + value) / F.size("values")
+    means = values.where(F.size("values") >= least_days).select(*key, "year", "month", F.round(mean * 1e6).cast("long").alias("mean"))
     years = means.groupBy(*key, "month").agg(F.collect_list(F.struct("year", "mean")).alias("years"))
     change = lambda a, b: 10.0 * (b["mean"] - a["mean"]) / (b["year"] - a["year"])
     changes = F.flatten(F.transform("years", lambda a: F.transform(

@@ -59,3 +59,8 @@ def test_gaps_are_filled_by_cell_and_year_in_parts_sized_by_the_result(spark, sf
     series = rainfall.complete_rain_series(events.pivot_station_days(spark, sf0001), inputs.stations(spark, sf0001), inputs.precip_grid(spark, sf0001))
     parts = re.findall(r"cell_longitude#\d+[^\n]*, year#\d+, (\d+)\), REPARTITION_BY_NUM", plan_text(series, capsys))
     assert len(parts) == 2 and int(parts[0]) > 1
+
+
+def test_warming_trends_move_months_not_days(spark, sf0001, capsys):
+    shuffles = re.findall(r"Exchange hashpartitioning\(([^\n]*)", plan_text(profiling.station_warming_trends(spark, sf0001), capsys))
+    assert shuffles and not any("date#" in keys for keys in shuffles)
