@@ -45,7 +45,9 @@ def _col(c: Column | str) -> Column:
 def ymd_date(text: Column | str) -> Column:
     """Parse ``yyyyMMdd`` text; NULL unless it is eight digits forming a real date."""
     text = _col(text)
-    return F.when(text.rlike("^[0-9]{8}$"), F.try_to_date(text, "yyyyMMdd"))
+    # A cast of ISO text costs a fraction of what a format pattern does.
+    iso = F.concat(F.substring(text, 1, 4), F.lit("-"), F.substring(text, 5, 2), F.lit("-"), F.substring(text, 7, 2))
+    return F.when(text.rlike(r"^[0-9]{8}\z"), iso.try_cast("date"))
 
 
 def converted_value(element: Column | str, value: Column | str,

@@ -6,6 +6,7 @@ import re
 
 import pytest
 
+from tempest.functions import ymd_date
 from tempest.operators import rainfall
 from tempest.plans import events, evaluation, inputs, profiling, scoring
 
@@ -64,3 +65,13 @@ def test_gaps_are_filled_by_cell_and_year_in_parts_sized_by_the_result(spark, sf
 def test_warming_trends_move_months_not_days(spark, sf0001, capsys):
     shuffles = re.findall(r"Exchange hashpartitioning\(([^\n]*)", plan_text(profiling.station_warming_trends(spark, sf0001), capsys))
     assert shuffles and not any("date#" in keys for keys in shuffles)
+
+
+def test_dates_are_read_without_a_format_pattern(spark, sf0001, capsys):
+    assert "yyyyMMdd" not in plan_text(profiling.quality_metrics(spark, sf0001), capsys)
+
+
+def test_only_eight_digits_of_a_real_day_are_a_date(spark):
+    texts = ["20240229", "00000101", "99991231", "20230229", "20241301", "20240100", "2024011", "202401011", "2024011 ", "20240101\n", "2024-1-1", "", None]
+    days = spark.createDataFrame([(t,) for t in texts], "text string").select(ymd_date("text").cast("string")).collect()
+    assert [d[0] for d in days] == ["2024-02-29", "0000-01-01", "9999-12-31", *[None] * 10]
