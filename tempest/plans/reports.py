@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tempest.operators import cleaning, geography, profiling
 from tempest.plans import inputs
 from tempest.plans.ingest import run_ingestion
-from tempest.session import work_dir
+from tempest.session import materialize, work_dir
 from tempest.sources import write_table
 
 # Plausible temperature range used for the African region, in deg C.
@@ -67,12 +67,15 @@ def profile_observations(spark: SparkSession, root: str, out: str | None = None)
 
 
 def profile_region(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Regional profile: readings of stations in the box, by sub-region and country."""
+    """Regional profile: readings of stations in the box, by sub-region and country.
+
+    These readings are typed and stored once, and all reports read them from there.
+    """
     out = out or work_dir(spark, "profile-region")
     stations = inputs.stations(spark, root)
     names = inputs.country_names(spark, root)
     regions = geography.station_regions(stations).filter(F.col("in_box"))
-    obs = cleaning.restrict_to_stations(inputs.typed_observations(spark, root), regions.select("station_id"))
+    obs = materialize(cleaning.restrict_to_stations(cleaning.typed(inputs.typed_observations(spark, root)), regions.select("station_id")))
     boxed = stations.join(regions.select("station_id").distinct(), "station_id", "left_semi")
     low, high = REGIONAL_TEMPERATURE_RANGE
     reports = {

@@ -8,7 +8,7 @@ import pytest
 
 from tempest.functions import ymd_date
 from tempest.operators import rainfall
-from tempest.plans import events, evaluation, inputs, profiling, scoring
+from tempest.plans import events, evaluation, inputs, profiling, reports, scoring
 
 
 def plan_text(df, capsys) -> str:
@@ -75,3 +75,9 @@ def test_only_eight_digits_of_a_real_day_are_a_date(spark):
     texts = ["20240229", "00000101", "99991231", "20230229", "20241301", "20240100", "2024011", "202401011", "2024011 ", "20240101\n", "2024-1-1", "", None]
     days = spark.createDataFrame([(t,) for t in texts], "text string").select(ymd_date("text").cast("string")).collect()
     assert [d[0] for d in days] == ["2024-02-29", "0000-01-01", "9999-12-31", *[None] * 10]
+
+
+def test_regional_reports_read_the_raw_readings_once(spark, sf0001, monkeypatch):
+    monkeypatch.setattr(reports, "_write_reports", lambda _, builders, out: builders)
+    for name, build in reports.profile_region(spark, sf0001).items():
+        assert not any("/observations.parquet" in file for file in build().inputFiles()), name
