@@ -88,19 +88,36 @@ def typed(obs: DataFrame) -> DataFrame:
     return obs.select(*TYPED_COLUMNS)
 
 
-def _asc_nulls_last(c: str) -> list[Column]:
-    return [F.col(c).isNull(), F.col(c)]
+FLAGS = ("mflag", "qflag", "sflag", "obs_time")
+
+
+def joined_in_order(columns: tuple[str, ...]) -> Column:
+    """The text columns as one text that sorts as they do one after the other, NULLs last.
+
+    Each ends with a zero character. Zeros and ones inside a text are written as pairs that keep the order.
+    """
+    def part(c: str) -> Column:
+        text = F.replace(F.replace(F.col(c), F.lit("\1"), F.lit("\1\2")), F.lit("\0"), F.lit("\1\1"))
+        return F.coalesce(F.concat(F.lit("a"), text), F.lit("b"))
+    return F.concat(*[x for c in columns for x in (part(c), F.lit("\0"))])
+
+
+def split_again(joined: Column, columns: tuple[str, ...]) -> list[Column]:
+    """The columns that :func:`joined_in_order` joined."""
+    def text(part: Column) -> Column:
+        return F.replace(F.replace(F.substring(part, 2, 2**31 - 1), F.lit("\1\1"), F.lit("\0")), F.lit("\1\2"), F.lit("\1"))
+    parts = F.split(joined, "\0")
+    return [F.when(parts[i].startswith("a"), text(parts[i])).alias(c) for i, c in enumerate(columns)]
 
 
 def preference_key() -> list[Column]:
-    """Ordering of readings that share a key: passed quality, lowest value, then flags.
+    """Ordering of readings that share a key: passed quality, lowest value, then flags, NULLs last.
 
-    Each column is preceded by its NULL test so NULLs sort last.
+    The first column holds the value, offset to be positive, below a bit for a NULL and one for failed quality.
     """
-    key = [~F.col("quality_passed")]
-    for c in ("value", "mflag", "qflag", "sflag", "obs_time"):
-        key += _asc_nulls_last(c)
-    return key
+    failed = F.when(F.col("quality_passed"), F.lit(0)).otherwise(F.lit(2**33)).cast("long")
+    value = F.coalesce(F.col("value").cast("long") + F.lit(2**31), F.lit(2**32))
+    return [(failed + value).alias("rank"), joined_in_order(FLAGS).alias("flags")]
 
 
 def deduplicate_observations(obs: DataFrame) -> DataFrame:
@@ -108,24 +125,18 @@ def deduplicate_observations(obs: DataFrame) -> DataFrame:
 
     The kept row is the smallest by :func:`preference_key`. This is a single
     ``min`` over a struct, which Spark combines map-side (a sort-based
-    partial aggregate, since the struct holds strings), so a key re-sent
-    thousands of times is reduced before the shuffle.
+    partial aggregate, since the struct holds text), so a key re-sent
+    thousands of times is reduced before the shuffle. The struct has two
+    narrow columns, since every reading is sorted and most are shuffled.
     """
-    names = [f"k{i}" for i in range(11)]
-    best = F.min(F.struct(*[k.alias(n) for k, n in zip(preference_key(), names)])).alias("best")
-    kept = obs.groupBy(*READING_KEY).agg(best)
-    # The preference key holds every non-key column (or its NULL test), so the
-    # kept row is rebuilt from it: k0 failed flag, then (null?, value) pairs.
-    value = F.col("best.k2")
-    return kept.select(
-        "station_id", "date", "element",
-        value.alias("value"),
-        F.col("best.k4").alias("mflag"), F.col("best.k6").alias("qflag"),
-        F.col("best.k8").alias("sflag"), F.col("best.k10").alias("obs_time"),
-        F.year("date").alias("year"), F.month("date").alias("month"),
-        converted_value("element", value).alias("value_converted"),
-        (~F.col("best.k0")).alias("quality_passed"),
-    )
+    kept = obs.groupBy(*READING_KEY).agg(F.min(F.struct(*preference_key())).alias("best"))
+    # The preference key holds every other column, so the kept row is rebuilt from it.
+    below = F.pmod("best.rank", F.lit(2**33))
+    rows = kept.select(*READING_KEY, F.when(below < 2**32, below - F.lit(2**31)).cast("int").alias("value"),
+                       *split_again(F.col("best.flags"), FLAGS), (F.col("best.rank") < 2**33).alias("quality_passed"))
+    return rows.select(
+        *READING_KEY, "value", *FLAGS, F.year("date").alias("year"), F.month("date").alias("month"),
+        converted_value("element", "value").alias("value_converted"), "quality_passed")
 
 
 def duplicate_keys(obs: DataFrame) -> DataFrame:

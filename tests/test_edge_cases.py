@@ -203,3 +203,20 @@ def test_standardize_columns(spark):
     assert features.standardize_columns(obs, stations).first().tmax == 30.0
     with pytest.raises(ValueError):
         features.standardize_columns(obs)
+
+
+def test_kept_reading_travels_in_two_columns_and_keeps_any_text(spark):
+    texts = [None, "", "a", "a\0", "a\0b", "a\1", "a\1\2", "a\2", "ab", "b", "\0", "\1\1"]  # control characters made up for the test
+    rows = [("S", dt.date(2024, 1, 1 + i), "TMAX", v, m, None, s, "0700", True) for i in range(12) for v in (None, 5)
+            for m, s in ((texts[i], texts[-i]), (texts[i - 5], texts[i]), (texts[i], texts[i - 3]))]
+    rows += [("S", dt.date(2024, 2, 1), "TMAX", v, None, q, None, None, not q) for v, q in ((-2**31, "X"), (2**31 - 1, ""), (None, None))]
+    names = ["station_id", "date", "element", "value", "mflag", "qflag", "sflag", "obs_time", "quality_passed"]
+    obs = spark.createDataFrame(rows, "station_id string, date date, element string, value int, mflag string, qflag string, "
+                                      "sflag string, obs_time string, quality_passed boolean")
+    kept = cleaning.deduplicate_observations(obs)
+    last = lambda x: (x is None, x if x is not None else "")
+    best = {}
+    for r in sorted(rows, key=lambda r: (not r[8], r[3] is None, r[3] or 0, *map(last, r[4:8]))):
+        best.setdefault(r[:3], r)
+    assert sorted(map(tuple, kept.select(*names).collect())) == sorted(best.values())
+    assert len(cleaning.preference_key()) == 2
